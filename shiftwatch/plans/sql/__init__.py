@@ -3,7 +3,8 @@
 Each ``<name>.sql`` computes the result of the plan of the same name over
 tables registered as views ``store_polls``, ``store_zones`` and
 ``store_hours``. ``{shared}`` in a statement stands for the common
-definitions in ``_shared_ctes.sql``.
+definitions in ``_shared_ctes.sql`` and ``{report}`` for the documented
+three-range report in ``_report_ctes.sql``.
 """
 from __future__ import annotations
 
@@ -16,8 +17,11 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """The DuckDB statement for plan ``name`` with the shared definitions filled in."""
-    shared = "\n".join(line for line in _read("_shared_ctes.sql").splitlines() if not line.startswith("--"))
-    return _read(f"{name}.sql").replace("{shared}", shared)
+    text = _read(f"{name}.sql")
+    for key, part in (("{shared}", "_shared_ctes.sql"), ("{report}", "_report_ctes.sql")):
+        body = "\n".join(line for line in _read(part).splitlines() if not line.startswith("--"))
+        text = text.replace(key, body)
+    return text
 
 
 def available() -> list[str]:

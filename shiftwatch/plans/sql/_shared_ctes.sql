@@ -53,3 +53,29 @@ matched AS (
   SELECT p.poll_id, p.store_id, p.status, p.local_ts, p.local_date, p.local_time_us, 0, 86400000000
   FROM local_polls p WHERE p.store_id NOT IN (SELECT store_id FROM scheduled_stores)
 )
+,
+segments AS (
+  SELECT store_id, local_date, shift_start_us, shift_end_us, poll_id, status,
+         CASE WHEN row_number() OVER w = 1 THEN shift_start_us ELSE local_time_us END AS seg_start_us,
+         coalesce(lead(local_time_us) OVER w, shift_end_us) AS seg_end_us
+  FROM matched
+  WINDOW w AS (PARTITION BY store_id, local_date, shift_start_us, shift_end_us ORDER BY local_time_us, poll_id)
+),
+shift_totals AS (
+  SELECT store_id, local_date, shift_start_us, shift_end_us, count(*) AS polls,
+         CAST(sum(CASE WHEN status = 'active' THEN seg_end_us - seg_start_us ELSE 0 END) AS BIGINT) AS uptime_us
+  FROM segments GROUP BY ALL
+),
+daily AS (
+  SELECT store_id, local_date, count(*) AS shifts, CAST(sum(uptime_us) AS BIGINT) AS uptime_us,
+         CAST(sum(shift_end_us - shift_start_us - uptime_us) AS BIGINT) AS downtime_us
+  FROM shift_totals GROUP BY ALL
+),
+ordered_polls AS (
+  SELECT poll_id, store_id, timestamp_utc, status, received_at,
+         lag(poll_id) OVER w AS prev_poll_id, lag(status) OVER w AS prev_status,
+         lag(timestamp_utc) OVER w AS prev_ts,
+         row_number() OVER w AS ordinal
+  FROM clean_polls
+  WINDOW w AS (PARTITION BY store_id ORDER BY timestamp_utc, poll_id)
+)

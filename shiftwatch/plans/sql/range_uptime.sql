@@ -4,7 +4,7 @@ in_range AS (
   SELECT * FROM matched
   WHERE local_ts >= TIMESTAMP '2024-03-04 00:00:00' AND local_ts < TIMESTAMP '2024-03-11 00:00:00'
 ),
-segments AS (
+range_segments AS (
   SELECT store_id, local_date, shift_start_us, shift_end_us, status,
          coalesce(lead(local_time_us) OVER w, shift_end_us)
            - CASE WHEN row_number() OVER w = 1 THEN shift_start_us ELSE local_time_us END AS dur
@@ -14,7 +14,7 @@ segments AS (
 shifts AS (
   SELECT store_id, local_date, shift_start_us, shift_end_us,
          sum(CASE WHEN status = 'active' THEN dur ELSE 0 END) AS up
-  FROM segments GROUP BY ALL
+  FROM range_segments GROUP BY ALL
 )
 SELECT store_id, CAST(sum(up) AS BIGINT) AS uptime_us,
        CAST(sum(shift_end_us - shift_start_us - up) AS BIGINT) AS downtime_us
