@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shiftwatch.config import DOCUMENTED, ReportOptions
 from shiftwatch.functions.timeofday import time_of_day_us
-from shiftwatch.operators.schedule import stores_with_hours
+from shiftwatch.functions.zones import is_known_zone
+from shiftwatch.operators.schedule import valid_hours_row
 from shiftwatch.operators.zones import store_zone_names
 
 LOCALIZED_COLUMNS = [
@@ -24,11 +25,21 @@ LOCALIZED_COLUMNS = [
 
 
 def store_profile(zones: DataFrame, hours: DataFrame) -> DataFrame:
-    """(store_id, timezone_str, has_hours): one row per store named in zones or hours."""
-    named = store_zone_names(zones).select("store_id", "timezone_str")
-    scheduled = stores_with_hours(hours).select("store_id", F.lit(True).alias("has_hours"))
-    return named.join(scheduled, "store_id", "full").select(
-        "store_id", "timezone_str", F.coalesce("has_hours", F.lit(False)).alias("has_hours")
+    """(store_id, timezone_str, has_hours): one row per store named in zones or hours.
+
+    Zone rows and hours rows are unioned and reduced by one aggregate (a
+    single shuffle of two dimension tables): a store's zone is its known name
+    when the least and greatest known names agree, NULL when they differ.
+    """
+    z = zones.select(
+        "store_id",
+        F.when(is_known_zone(F.col("timezone_str")), F.col("timezone_str")).alias("_zone"),
+        F.lit(False).alias("_hours"),
+    )
+    h = hours.select("store_id", F.lit(None).cast("string").alias("_zone"), valid_hours_row().alias("_hours"))
+    return z.unionByName(h).groupBy("store_id").agg(
+        F.when(F.min("_zone") == F.max("_zone"), F.min("_zone")).alias("timezone_str"),
+        F.max("_hours").alias("has_hours"),
     )
 
 

@@ -17,15 +17,23 @@ from shiftwatch.operators.schedule import interval_buckets, weekly_intervals
 SHIFT_KEY = ["store_id", "local_date", "shift_start_us", "shift_end_us"]
 
 
-def match_shifts(localized: DataFrame, hours: DataFrame, options: ReportOptions, bucket_us: int = HOUR_US) -> DataFrame:
+def match_shifts(
+    localized: DataFrame,
+    hours: DataFrame,
+    options: ReportOptions,
+    bucket_us: int = HOUR_US,
+    distinct_intervals: bool = True,
+) -> DataFrame:
     """Add ``shift_start_us``/``shift_end_us``: one row per (poll, containing interval).
 
     ``localized`` needs store_id, weekday, local_time_us and has_hours. The
     join is an equi-join on (store_id, day, time bucket) followed by the exact
     containment test, so a poll only meets intervals that cover its bucket.
-    Polls outside every interval give no row.
+    Polls outside every interval give no row. With ``distinct_intervals``
+    off, a repeated hours row repeats the match; the shift totals drop such
+    repeats together with re-delivered polls.
     """
-    iv = interval_buckets(weekly_intervals(hours, options.split_overnight), bucket_us).select(
+    iv = interval_buckets(weekly_intervals(hours, options.split_overnight, distinct_intervals), bucket_us).select(
         F.col("store_id").alias("_sid"),
         F.col("day").alias("_day"),
         F.col("bucket").alias("_bucket"),

@@ -41,50 +41,51 @@ def validate_store_hours(hours: DataFrame) -> DataFrame:
     )
 
 
-def valid_hours_rows(hours: DataFrame) -> DataFrame:
-    """(store_id, day, start_us, end_us) of usable rows, exact repeats removed."""
+def valid_hours_row():
+    """True for an hours row the reports can use (day 0-6, two well-formed times)."""
     usable = (
         F.col("day").between(0, 6)
         & is_clock_time(F.col("start_time_local"))
         & is_clock_time(F.col("end_time_local"))
     )
-    return (
-        hours.where(F.coalesce(usable, F.lit(False)))
-        .select(
-            "store_id",
-            "day",
-            clock_time_us(F.col("start_time_local")).alias("start_us"),
-            clock_time_us(F.col("end_time_local")).alias("end_us"),
-        )
-        .distinct()
+    return F.coalesce(usable, F.lit(False))
+
+
+def valid_hours_rows(hours: DataFrame, distinct: bool = True) -> DataFrame:
+    """(store_id, day, start_us, end_us) of usable rows, exact repeats removed when ``distinct``."""
+    rows = hours.where(valid_hours_row()).select(
+        "store_id",
+        "day",
+        clock_time_us(F.col("start_time_local")).alias("start_us"),
+        clock_time_us(F.col("end_time_local")).alias("end_us"),
     )
+    return rows.distinct() if distinct else rows
 
 
-def weekly_intervals(hours: DataFrame, split_overnight: bool = True) -> DataFrame:
-    """Distinct opening intervals (store_id, day, shift_start_us, shift_end_us).
+def weekly_intervals(hours: DataFrame, split_overnight: bool = True, distinct: bool = True) -> DataFrame:
+    """Opening intervals (store_id, day, shift_start_us, shift_end_us), distinct unless told otherwise.
 
     With ``split_overnight`` a reversed row yields its two pieces; otherwise it
-    is kept as it is (start after end).
+    is kept as it is (start after end). Callers that drop repeated
+    (poll, shift) pairs themselves pass ``distinct=False`` and save a shuffle.
     """
-    rows = valid_hours_rows(hours)
+    rows = valid_hours_rows(hours, distinct=False)
     if not split_overnight:
-        return rows.select(
+        out = rows.select(
             "store_id", "day", F.col("start_us").alias("shift_start_us"), F.col("end_us").alias("shift_end_us")
-        ).distinct()
+        )
+        return out.distinct() if distinct else out
     s, e, d = F.col("start_us"), F.col("end_us"), F.col("day")
     same_day = F.struct(d.alias("day"), s.alias("s"), F.when(e < s, F.lit(DAY_US)).otherwise(e).alias("e"))
     next_day = F.struct(((d + 1) % 7).alias("day"), F.lit(0).cast("long").alias("s"), e.alias("e"))
     pieces = F.when(e < s, F.array(same_day, next_day)).otherwise(F.array(same_day))
-    return (
-        rows.select("store_id", F.explode(pieces).alias("p"))
-        .select(
-            "store_id",
-            F.col("p.day").alias("day"),
-            F.col("p.s").alias("shift_start_us"),
-            F.col("p.e").alias("shift_end_us"),
-        )
-        .distinct()
+    out = rows.select("store_id", F.explode(pieces).alias("p")).select(
+        "store_id",
+        F.col("p.day").alias("day"),
+        F.col("p.s").alias("shift_start_us"),
+        F.col("p.e").alias("shift_end_us"),
     )
+    return out.distinct() if distinct else out
 
 
 def stores_with_hours(hours: DataFrame) -> DataFrame:

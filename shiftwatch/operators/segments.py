@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.config import HOUR_US
@@ -46,6 +46,61 @@ def status_segments(matched: DataFrame, slice_us: int = HOUR_US, extra_keys: Seq
     return seq.select(*keys, "poll_id", "status", seg_start.alias("seg_start_us"), seg_end.alias("seg_end_us"))
 
 
+def observed_shift_totals(matched: DataFrame, slice_us: int = HOUR_US, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per shift: polls, uptime_us and downtime_us, straight from matched polls.
+
+    Equal to ``shift_totals(status_segments(matched))`` but moves the polls
+    through one shuffle only:
+
+    1. polls are shuffled on (shift, time slice); copies are dropped there;
+    2. within a slice, ``lead`` gives each poll's next poll, so the active
+       time between polls of one slice is summed on the spot;
+    3. each slice is reduced to one summary row (first poll time and status,
+       last poll time and status, inner active time, poll count), still on
+       the same partitioning;
+    4. only the summaries are shuffled by shift; ``lead`` over a shift's
+       slices closes each slice's last segment at the next slice's first
+       poll (or the shift end), and the first slice adds the time since the
+       shift start.
+    """
+    keys = [*extra_keys, *SHIFT_KEY]
+    t = F.col("local_time_us")
+    rows = (
+        matched.select(*keys, "poll_id", "local_time_us", (F.col("status") == "active").cast("int").alias("_act"))
+        .withColumn("_slice", F.floor(t / slice_us))
+        .repartition(*keys, "_slice")
+        .dropDuplicates([*keys, "_slice", "poll_id"])
+    )
+    w = Window.partitionBy(*keys, "_slice").orderBy("local_time_us", "poll_id")
+    rows = rows.withColumn("_next", F.lead(t).over(w)).withColumn("_rn", F.row_number().over(w))
+    first, last = F.col("_rn") == 1, F.col("_next").isNull()
+    slices = rows.groupBy(*keys, "_slice").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(~last & (F.col("_act") == 1), F.col("_next") - t).otherwise(0)).alias("_inner"),
+        F.max(F.when(first, t)).alias("_first_t"),
+        F.max(F.when(first, F.col("_act"))).alias("_first_act"),
+        F.max(F.when(last, t)).alias("_last_t"),
+        F.max(F.when(last, F.col("_act"))).alias("_last_act"),
+    )
+    ws = Window.partitionBy(*keys).orderBy("_slice")
+    closing = F.coalesce(F.lead("_first_t").over(ws), F.col("shift_end_us")) - F.col("_last_t")
+    opening = F.when(F.row_number().over(ws) == 1, F.col("_first_t") - F.col("shift_start_us")).otherwise(0)
+    per_slice = slices.select(
+        *keys,
+        "_n",
+        (
+            F.col("_inner")
+            + F.when(F.col("_last_act") == 1, closing).otherwise(0)
+            + F.when(F.col("_first_act") == 1, opening).otherwise(0)
+        ).alias("_up"),
+    )
+    return (
+        per_slice.groupBy(*keys)
+        .agg(F.sum("_n").alias("polls"), F.sum("_up").cast("long").alias("uptime_us"))
+        .withColumn("downtime_us", F.col("shift_end_us") - F.col("shift_start_us") - F.col("uptime_us"))
+    )
+
+
 def shift_totals(segments: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per shift: polls, uptime_us (active segment time) and downtime_us (length minus uptime)."""
     keys = [*extra_keys, *SHIFT_KEY]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftwatch.config import DOCUMENTED, HOUR_US, ReportOptions
 from shiftwatch.functions.timeofday import hour_start
 from shiftwatch.operators.matching import match_shifts
-from shiftwatch.operators.segments import cap_shift_totals, shift_totals, status_segments, store_totals
+from shiftwatch.operators.segments import cap_shift_totals, observed_shift_totals, store_totals
 from shiftwatch.plans.history import daily_from_shifts
 from shiftwatch.plans.report import REPORT_COLUMNS, localized_valid_polls
 from shiftwatch.sources.tables import StoreTables
@@ -20,8 +20,8 @@ from shiftwatch.sources.tables import StoreTables
 
 def capped_totals_by(polls: DataFrame, tables: StoreTables, options: ReportOptions, key: str) -> DataFrame:
     """Hour-rule store totals of the shifts formed by ``polls`` within each value of ``key``."""
-    seg = status_segments(match_shifts(polls, tables.hours, options), options.slice_us, [key])
-    return store_totals(cap_shift_totals(shift_totals(seg, [key])), cap_us=HOUR_US, extra_keys=[key])
+    totals = observed_shift_totals(match_shifts(polls, tables.hours, options, distinct_intervals=False), options.slice_us, [key])
+    return store_totals(cap_shift_totals(totals), cap_us=HOUR_US, extra_keys=[key])
 
 
 def last_hour_backfill(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
@@ -42,7 +42,7 @@ def daily_report_backfill(tables: StoreTables, options: ReportOptions = DOCUMENT
     """
     loc = localized_valid_polls(tables, options)
     anchors = loc.select(F.date_add("local_date", 1).alias("anchor_date")).distinct()
-    totals = shift_totals(status_segments(match_shifts(loc, tables.hours, options), options.slice_us))
+    totals = observed_shift_totals(match_shifts(loc, tables.hours, options, distinct_intervals=False), options.slice_us)
     daily = daily_from_shifts(totals)
     spread = daily.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(7)))).withColumn(
         "anchor_date", F.date_add("local_date", F.col("k"))

@@ -17,17 +17,20 @@ from shiftwatch.operators.localize import localize, store_profile
 from shiftwatch.operators.matching import SHIFT_KEY, match_shifts
 from shiftwatch.operators.polls import dedupe_polls, valid_polls
 from shiftwatch.operators.schedule import weekly_intervals
-from shiftwatch.operators.segments import SEGMENT_COLUMNS, shift_totals, status_segments
+from shiftwatch.operators.segments import SEGMENT_COLUMNS, observed_shift_totals, status_segments
 from shiftwatch.operators.zones import store_zone_names
 from shiftwatch.sources.tables import StoreTables
 
 MATCHED_COLUMNS = ["poll_id", "store_id", "status", "local_date", "local_time_us", "shift_start_us", "shift_end_us"]
 
 
-def matched_polls(tables: StoreTables, options: ReportOptions = DOCUMENTED, dedupe: bool = False) -> DataFrame:
+def matched_polls(
+    tables: StoreTables, options: ReportOptions = DOCUMENTED, dedupe: bool = False, distinct_intervals: bool = True
+) -> DataFrame:
     """Valid polls joined to every shift that contains them (copies kept unless ``dedupe``)."""
     polls = dedupe_polls(tables.polls) if dedupe else valid_polls(tables.polls)
-    return match_shifts(localize(polls, store_profile(tables.zones, tables.hours), options), tables.hours, options)
+    localized = localize(polls, store_profile(tables.zones, tables.hours), options)
+    return match_shifts(localized, tables.hours, options, distinct_intervals=distinct_intervals)
 
 
 def polls_in_business_hours(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
@@ -42,7 +45,7 @@ def shift_status_segments(tables: StoreTables, options: ReportOptions = DOCUMENT
 
 def history_shift_totals(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
     """Uptime and downtime of every observed shift of the whole history."""
-    return shift_totals(status_segments(matched_polls(tables, options), options.slice_us)).select(
+    return observed_shift_totals(matched_polls(tables, options, distinct_intervals=False), options.slice_us).select(
         *SHIFT_KEY, "polls", "uptime_us", "downtime_us"
     )
 

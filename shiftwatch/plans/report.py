@@ -25,7 +25,7 @@ from shiftwatch.functions.timeofday import day_start, hour_start
 from shiftwatch.operators.localize import localize, store_profile
 from shiftwatch.operators.matching import match_shifts
 from shiftwatch.operators.polls import valid_polls
-from shiftwatch.operators.segments import cap_shift_totals, shift_totals, status_segments, store_totals
+from shiftwatch.operators.segments import cap_shift_totals, observed_shift_totals, store_totals
 from shiftwatch.sources.tables import StoreTables
 
 REPORT_COLUMNS = [
@@ -129,7 +129,7 @@ def range_uptime(
     one hour, durations still run to the shift edges.
     """
     polls = restrict_to_local_range(localized_valid_polls(tables, options), start, end)
-    totals = shift_totals(status_segments(match_shifts(polls, tables.hours, options), options.slice_us))
+    totals = observed_shift_totals(match_shifts(polls, tables.hours, options, distinct_intervals=False), options.slice_us)
     if capped:
         return store_totals(cap_shift_totals(totals), cap_us=HOUR_US)
     return store_totals(totals)
@@ -167,8 +167,7 @@ def uptime_report_for(
         "range_kind",
         F.explode(F.array_compact(F.array(F.when(in_week, F.lit("week")), F.when(in_hour, F.lit("hour"))))),
     )
-    segments = status_segments(match_shifts(tagged, tables.hours, options), options.slice_us, ["range_kind"])
-    totals = shift_totals(segments, ["range_kind"])
+    totals = observed_shift_totals(match_shifts(tagged, tables.hours, options, distinct_intervals=False), options.slice_us, ["range_kind"])
 
     is_week = F.col("range_kind") == "week"
     is_day = is_week & (F.col("local_date") == F.lit(r.day[0].date()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.config import AS_CODED, DEFAULT_ZONE, DOCUMENTED, ReportOptions
 from shiftwatch.operators.matching import match_shifts
-from shiftwatch.operators.segments import shift_totals, status_segments
+from shiftwatch.operators.segments import observed_shift_totals
 from shiftwatch.operators.zones import store_zone_names
 from shiftwatch.plans.history import daily_uptime_by_store
 from shiftwatch.plans.report import (
@@ -107,7 +107,7 @@ def week_over_week_uptime_change(
     end = datetime(anchor_date.year, anchor_date.month, anchor_date.day)
     mid, start = end - timedelta(days=7), end - timedelta(days=14)
     polls = restrict_to_local_range(localized_valid_polls(tables, options), start, end)
-    totals = shift_totals(status_segments(match_shifts(polls, tables.hours, options), options.slice_us))
+    totals = observed_shift_totals(match_shifts(polls, tables.hours, options, distinct_intervals=False), options.slice_us)
     current = F.col("local_date") >= F.lit(mid.date())
     weeks = totals.groupBy("store_id").agg(
         F.sum(F.when(current, F.col("uptime_us"))).alias("up_c"),
