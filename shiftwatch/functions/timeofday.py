@@ -67,3 +67,21 @@ def hour_start(ts: Column) -> Column:
 def day_start(ts: Column) -> Column:
     """Midnight of the date of ``ts`` as ``timestamp_ntz``."""
     return F.to_date(ts).cast("timestamp_ntz")
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_us(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` read as UTC."""
+    return diff_us(ts, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def instant_of_utc(ts: Column) -> Column:
+    """The ``timestamp`` instant of a UTC wall-clock ``timestamp_ntz`` (any session zone)."""
+    return F.timestamp_micros(epoch_us(ts))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """The UTC wall-clock ``timestamp_ntz`` of a ``timestamp`` instant (any session zone)."""
+    return add_us(F.lit(EPOCH).cast("timestamp_ntz"), F.unix_micros(instant))
