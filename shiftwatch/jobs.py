@@ -230,3 +230,11 @@ def approx_distinct_stores_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_late_arrival_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_late_arrival_quantiles(read_polls(spark, base))
+
+
+# --- forecast ----------------------------------------------------------------------
+
+def store_outage_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from shiftwatch.plans.forecast import store_outage_forecast as forecast
+
+    return forecast(load_store_tables(spark, base))
