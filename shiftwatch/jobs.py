@@ -238,3 +238,10 @@ def store_outage_forecast(spark: SparkSession, base: str) -> DataFrame:
     from shiftwatch.plans.forecast import store_outage_forecast as forecast
 
     return forecast(load_store_tables(spark, base))
+
+
+def report_export(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship report as delivered to users: whole minutes (hour) or hours (day, week)."""
+    from shiftwatch.sources.report_store import format_report
+
+    return format_report(report.uptime_report(load_store_tables(spark, base), DOCUMENTED))

@@ -137,3 +137,14 @@ def test_hour_values_within_one_hour(spark, data_dir):
     for r in jobs.uptime_report(spark, f"{data_dir}/sf0.001").collect():
         for v in (r.uptime_last_hour, r.downtime_last_hour):
             assert v is None or 0 <= v <= HOUR_US
+
+
+def test_export_rounds_to_seconds_then_truncates(spark):
+    from shiftwatch.sources.report_store import format_report
+    from shiftwatch.plans.report import REPORT_SCHEMA
+
+    rows = [("r", 1, None, 3_599_499_999, None, None, 3_599_500_000, None), ("r", 2, 119_999_999, None, None, None, None, None)]
+    out = {r.store_id: r for r in format_report(spark.createDataFrame(rows, REPORT_SCHEMA)).collect()}
+    assert out[1]["uptime_last_day(in hours)"] == 0 and out[1]["downtime_last_day(in hours)"] == 1
+    assert out[1]["uptime_last_hour(in minutes)"] is None
+    assert out[2]["uptime_last_hour(in minutes)"] == 2
