@@ -43,8 +43,8 @@ def ordered_neighbours(
         df: input rows.
         keys: columns that identify one sequence.
         order: total order within a sequence; must be non-null and unique per key.
-        slice_col: a coarsening of the first order column (rows of one slice are
-            contiguous in the order), e.g. the hour of a timestamp.
+        slice_col: a numeric coarsening of the first order column (rows of one
+            slice are contiguous in the order), e.g. the hour of a timestamp.
         payload: columns to carry from the neighbouring rows.
         prev, next: which neighbours to add.
         ordinal: add ``ordinal``, the 1-based position within the key.
@@ -55,10 +55,20 @@ def ordered_neighbours(
     # One explicit shuffle on (key, slice) feeds both the window and the
     # summary branch, so Spark reuses the exchange instead of recomputing
     # the upstream plan twice.
-    base = df.withColumn("_slice", slice_col).repartition(*keys, "_slice")
+    # Non-null keys and slice and a left join keep Spark from inferring
+    # different filters for the two branches, which would prevent the reuse.
+    # (A sequence needs a key; rows without one have no neighbours.)
+    keyed = df
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    base = keyed.withColumn("_slice", F.coalesce(slice_col, F.lit(0))).repartition(*keys, "_slice")
     if dedupe_on is not None:
         base = base.dropDuplicates([*keys, "_slice", *dedupe_on])
-    carried = F.struct(*[F.col(c) for c in payload])
+    # Neighbour rows are carried whole (every column but the key), in the
+    # window and in the summary alike. Both branches then need the same
+    # columns, so their shuffles are identical and Spark runs it once and
+    # reuses it.
+    carried = F.struct(*[F.col(c) for c in base.columns if c not in keys and c != "_slice"])
     rank = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     rows = base
@@ -89,7 +99,7 @@ def ordered_neighbours(
         )
     summary = summary.select(*cols)
 
-    out = rows.join(summary, [*keys, "_slice"])
+    out = rows.join(summary, [*keys, "_slice"], "left")
     if prev:
         p = F.coalesce("_p", "_prev_last")
         out = out.select("*", *[p[c].alias(f"prev_{c}") for c in payload])

@@ -136,7 +136,7 @@ def fleet_availability_by_hour(
         per_bucket,
         keys=["store_id"],
         order=["hour_start"],
-        slice_col=F.to_date("hour_start"),
+        slice_col=F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date")),
         payload=["hour_start"],
         prev=False,
         next=True,
