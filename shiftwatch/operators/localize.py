@@ -16,6 +16,7 @@ from shiftwatch.config import DOCUMENTED, ReportOptions
 from shiftwatch.functions.timeofday import time_of_day_us
 from shiftwatch.functions.zones import is_known_zone
 from shiftwatch.operators.schedule import valid_hours_row
+from shiftwatch.sources.tables import balance_splits
 from shiftwatch.operators.zones import store_zone_names
 
 LOCALIZED_COLUMNS = [
@@ -56,7 +57,10 @@ def localize(polls: DataFrame, profile: DataFrame, options: ReportOptions = DOCU
     Keeps every input column; ``timezone_str`` becomes the effective zone and
     ``has_hours`` the store's schedule flag.
     """
-    joined = polls.join(profile, "store_id", "left")
+    # Zone conversion, the schedule join and the range tagging that follow are
+    # the heaviest per-row work before the first shuffle; make sure they run
+    # on all cores even when the input arrives in a single split.
+    joined = balance_splits(polls).join(profile, "store_id", "left")
     zone = F.coalesce(F.col("timezone_str"), F.lit(options.default_zone))
     local_ts = local_time(F.col("timestamp_utc"), zone, options)
     return (
