@@ -34,3 +34,13 @@ def test_report_matches_statement_without_run_id(spark, data_dir):
     assert report.select("report_id").distinct().count() == 1
     n_spark, n_oracle, bad = diff(report, con, sql, ignore=("report_id",))
     assert not bad, bad
+
+
+def test_as_coded_report_matches_statement_without_run_id(spark, data_dir):
+    for sub in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{sub}"
+        n_spark, n_oracle, bad = diff(
+            jobs.uptime_report_as_coded(spark, folder), duckdb_over(folder),
+            plan_sql.statement("_uptime_report_as_coded"), ignore=("report_id",),
+        )
+        assert not bad, bad
