@@ -17,6 +17,16 @@ DEFAULT_ZONE = "America/Chicago"
 # The only status values a poll may carry, compared exactly (case and blanks matter).
 VALID_STATUSES = ("active", "inactive")
 
+# Width of the time slices that cut one shift into bounded window groups: a
+# group holds at most 10 seconds of one store's polls, and a shift has at most
+# 8,640 slices, whatever the poll volume.
+SHIFT_SLICE_US = 10_000_000
+
+# Width of the slices that cut one store's whole poll history: a group holds
+# at most one minute of one store's polls; a store has 1,440 slices per day
+# of history.
+HISTORY_SLICE_US = 60_000_000
+
 # Greatest distance between a UTC instant and its wall-clock time in any zone,
 # rounded up generously; used to turn a local-time range into a UTC range that
 # the Parquet scan can prune on.
@@ -52,7 +62,7 @@ class ReportOptions:
     hour_from_midnight: bool
     split_overnight: bool
     default_zone: str = DEFAULT_ZONE
-    slice_us: int = HOUR_US
+    slice_us: int = SHIFT_SLICE_US
 
     def with_(self, **changes) -> "ReportOptions":
         return replace(self, **changes)

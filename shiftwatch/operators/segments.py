@@ -13,14 +13,14 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.config import HOUR_US
+from shiftwatch.config import HOUR_US, SHIFT_SLICE_US
 from shiftwatch.operators.matching import SHIFT_KEY
 from shiftwatch.operators.sequence import ordered_neighbours
 
 SEGMENT_COLUMNS = [*SHIFT_KEY, "poll_id", "status", "seg_start_us", "seg_end_us"]
 
 
-def status_segments(matched: DataFrame, slice_us: int = HOUR_US, extra_keys: Sequence[str] = ()) -> DataFrame:
+def status_segments(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One segment per (shift, poll): ``seg_start_us``/``seg_end_us`` in microseconds since local midnight.
 
     ``matched`` rows are polls joined to shifts (see ``operators.matching``);
@@ -46,7 +46,7 @@ def status_segments(matched: DataFrame, slice_us: int = HOUR_US, extra_keys: Seq
     return seq.select(*keys, "poll_id", "status", seg_start.alias("seg_start_us"), seg_end.alias("seg_end_us"))
 
 
-def observed_shift_totals(matched: DataFrame, slice_us: int = HOUR_US, extra_keys: Sequence[str] = ()) -> DataFrame:
+def observed_shift_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per shift: polls, uptime_us and downtime_us, straight from matched polls.
 
     Equal to ``shift_totals(status_segments(matched))`` but moves the polls

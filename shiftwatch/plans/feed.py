@@ -3,7 +3,7 @@ lateness, quality and as-of status lookups.
 
 These ignore opening hours and zones. Sequences of one store's polls in
 ``(timestamp_utc, poll_id)`` order are built with
-``operators.sequence.ordered_neighbours`` on UTC-hour slices, so a store
+``operators.sequence.ordered_neighbours`` on one-minute UTC slices, so a store
 with a large share of all polls is still spread over many tasks.
 """
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftwatch.config import HOUR_US
 from shiftwatch.functions.timeofday import diff_us, hour_start
 from shiftwatch.operators.polls import dedupe_polls, is_valid_poll, valid_polls
-from shiftwatch.operators.sequence import ordered_neighbours, utc_hour_slice
+from shiftwatch.operators.sequence import ordered_neighbours, utc_slice
 
 POLL_ORDER = ["timestamp_utc", "poll_id"]
 
@@ -27,7 +27,7 @@ def poll_sequence(polls: DataFrame, payload=("poll_id", "status", "timestamp_utc
         valid_polls(polls).select("poll_id", "store_id", "timestamp_utc", "status"),
         keys=["store_id"],
         order=POLL_ORDER,
-        slice_col=utc_hour_slice("timestamp_utc"),
+        slice_col=utc_slice("timestamp_utc"),
         payload=list(payload),
         prev=prev,
         next=next,
@@ -67,7 +67,7 @@ def outage_episodes(polls: DataFrame) -> DataFrame:
         bounds,
         keys=["store_id"],
         order=["ordinal"],
-        slice_col=utc_hour_slice("timestamp_utc"),
+        slice_col=utc_slice("timestamp_utc"),
         payload=["timestamp_utc", "ordinal"],
         prev=False,
         next=True,
