@@ -1,0 +1,21 @@
+"""Broadcasting a dimension only when its size is proven small.
+
+The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
+the table is large; beyond the bound the join is left to a shuffle (where
+adaptive execution splits a hot key).
+"""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast dimension may have; store profiles and interval tables
+# are a few longs per row, so this stays well under executor memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -3,9 +3,9 @@
 A store profile carries what the uptime computation needs per store: the
 resolved zone name (NULL for no or conflicting names) and whether the store
 has any valid hours row. Polls take their profile through one many-to-one
-join on ``store_id``; Spark broadcasts the profile when its measured size is
-small and otherwise shuffles both sides, splitting a hot store with AQE's
-skew-join handling.
+join on ``store_id``; the profile is broadcast only when a bounded count
+proves it small, and otherwise both sides are shuffled, with a hot store
+split by adaptive execution's skew-join handling.
 """
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from shiftwatch.config import DOCUMENTED, ReportOptions
 from shiftwatch.functions.timeofday import time_of_day_us
 from shiftwatch.functions.zones import is_known_zone
 from shiftwatch.operators.schedule import valid_hours_row
+from shiftwatch.operators.broadcast import broadcast_if_bounded
 from shiftwatch.sources.tables import balance_splits
 from shiftwatch.operators.zones import store_zone_names
 
@@ -60,7 +61,7 @@ def localize(polls: DataFrame, profile: DataFrame, options: ReportOptions = DOCU
     # Zone conversion, the schedule join and the range tagging that follow are
     # the heaviest per-row work before the first shuffle; make sure they run
     # on all cores even when the input arrives in a single split.
-    joined = balance_splits(polls).join(profile, "store_id", "left")
+    joined = balance_splits(polls).join(broadcast_if_bounded(profile), "store_id", "left")
     zone = F.coalesce(F.col("timezone_str"), F.lit(options.default_zone))
     local_ts = local_time(F.col("timestamp_utc"), zone, options)
     return (

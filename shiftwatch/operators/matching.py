@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.config import DAY_US, HOUR_US, ReportOptions
+from shiftwatch.operators.broadcast import broadcast_if_bounded
 from shiftwatch.operators.schedule import interval_buckets, weekly_intervals
 
 SHIFT_KEY = ["store_id", "local_date", "shift_start_us", "shift_end_us"]
@@ -42,7 +43,7 @@ def match_shifts(
     )
     t = F.col("local_time_us")
     p = localized.withColumn("_bucket", F.floor(t / bucket_us))
-    iv = iv.withColumnRenamed("_bucket", "_ivb")
+    iv = broadcast_if_bounded(iv.withColumnRenamed("_bucket", "_ivb"))
     joined = p.join(
         iv,
         (F.col("store_id") == F.col("_sid")) & (F.col("weekday") == F.col("_day")) & (F.col("_bucket") == F.col("_ivb")),
