@@ -46,24 +46,14 @@ def status_segments(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, extra_ke
     return seq.select(*keys, "poll_id", "status", seg_start.alias("seg_start_us"), seg_end.alias("seg_end_us"))
 
 
-def observed_shift_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Per shift: polls, uptime_us and downtime_us, straight from matched polls.
-
-    Equal to ``shift_totals(status_segments(matched))`` but moves the polls
-    through one shuffle only:
+def _slice_summaries(matched: DataFrame, slice_us: int, keys: list[str]) -> DataFrame:
+    """Per (shift, slice): poll count, active and inactive time between polls of
+    the slice, and the slice's first and last poll (time and activity), plus
+    the next slice's first poll time and whether the slice is the shift's first.
 
-    1. polls are shuffled on (shift, time slice); copies are dropped there;
-    2. within a slice, ``lead`` gives each poll's next poll, so the active
-       time between polls of one slice is summed on the spot;
-    3. each slice is reduced to one summary row (first poll time and status,
-       last poll time and status, inner active time, poll count), still on
-       the same partitioning;
-    4. only the summaries are shuffled by shift; ``lead`` over a shift's
-       slices closes each slice's last segment at the next slice's first
-       poll (or the shift end), and the first slice adds the time since the
-       shift start.
+    Polls are shuffled once, on (shift, slice); copies are dropped there. Only
+    the summaries (one row per non-empty slice) are shuffled again, by shift.
     """
-    keys = [*extra_keys, *SHIFT_KEY]
     t = F.col("local_time_us")
     rows = (
         matched.select(*keys, "poll_id", "local_time_us", (F.col("status") == "active").cast("int").alias("_act"))
@@ -74,33 +64,98 @@ def observed_shift_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, ex
     w = Window.partitionBy(*keys, "_slice").orderBy("local_time_us", "poll_id")
     rows = rows.withColumn("_next", F.lead(t).over(w)).withColumn("_rn", F.row_number().over(w))
     first, last = F.col("_rn") == 1, F.col("_next").isNull()
+    gap = F.when(~last, F.col("_next") - t).otherwise(0)
     slices = rows.groupBy(*keys, "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(~last & (F.col("_act") == 1), F.col("_next") - t).otherwise(0)).alias("_inner"),
+        F.sum(F.when(F.col("_act") == 1, gap).otherwise(0)).alias("_inner_up"),
+        F.sum(F.when(F.col("_act") == 0, gap).otherwise(0)).alias("_inner_down"),
         F.max(F.when(first, t)).alias("_first_t"),
         F.max(F.when(first, F.col("_act"))).alias("_first_act"),
         F.max(F.when(last, t)).alias("_last_t"),
         F.max(F.when(last, F.col("_act"))).alias("_last_act"),
     )
     ws = Window.partitionBy(*keys).orderBy("_slice")
-    closing = F.coalesce(F.lead("_first_t").over(ws), F.col("shift_end_us")) - F.col("_last_t")
-    opening = F.when(F.row_number().over(ws) == 1, F.col("_first_t") - F.col("shift_start_us")).otherwise(0)
-    per_slice = slices.select(
-        *keys,
-        "_n",
-        (
-            F.col("_inner")
-            + F.when(F.col("_last_act") == 1, closing).otherwise(0)
-            + F.when(F.col("_first_act") == 1, opening).otherwise(0)
-        ).alias("_up"),
+    return slices.withColumn("_next_first", F.lead("_first_t").over(ws)).withColumn(
+        "_is_first", F.row_number().over(ws) == 1
+    )
+
+
+def observed_shift_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per shift: polls, uptime_us and downtime_us, straight from matched polls.
+
+    Equal to ``shift_totals(status_segments(matched))`` but moves the polls
+    through one shuffle only:
+
+    1. polls are shuffled on (shift, time slice); copies are dropped there;
+    2. within a slice, ``lead`` gives each poll's next poll, so the active
+       time between polls of one slice is summed on the spot;
+    3. each slice is reduced to one summary row (first poll time and status,
+       last poll time and status, inner active time, poll count), still on
+       the same partitioning;
+    4. only the summaries are shuffled by shift; ``lead`` over a shift's
+       slices closes each slice's last segment at the next slice's first
+       poll (or the shift end), and the first slice adds the time since the
+       shift start.
+    """
+    keys = [*extra_keys, *SHIFT_KEY]
+    slices = _slice_summaries(matched, slice_us, keys)
+    closing = F.coalesce(F.col("_next_first"), F.col("shift_end_us")) - F.col("_last_t")
+    opening = F.when(F.col("_is_first"), F.col("_first_t") - F.col("shift_start_us")).otherwise(0)
+    up = (
+        F.col("_inner_up")
+        + F.when(F.col("_last_act") == 1, closing).otherwise(0)
+        + F.when(F.col("_first_act") == 1, opening).otherwise(0)
     )
     return (
-        per_slice.groupBy(*keys)
-        .agg(F.sum("_n").alias("polls"), F.sum("_up").cast("long").alias("uptime_us"))
+        slices.groupBy(*keys)
+        .agg(F.sum("_n").alias("polls"), F.sum(up).cast("long").alias("uptime_us"))
         .withColumn("downtime_us", F.col("shift_end_us") - F.col("shift_start_us") - F.col("uptime_us"))
     )
 
 
+def hourly_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US) -> DataFrame:
+    """Per (store_id, local_date, clock hour): active and inactive segment time clipped to the hour.
+
+    Built from the slice summaries (``slice_us`` must divide an hour): time
+    between polls of one slice lies in that slice's hour; each slice's
+    closing segment and each shift's opening segment are clipped to the
+    hours they span. Only hours sharing a positive length with some segment
+    are kept.
+    """
+    if HOUR_US % slice_us:
+        raise ValueError("slice_us must divide one hour")
+    keys = list(SHIFT_KEY)
+    slices = _slice_summaries(matched, slice_us, keys)
+    inner = slices.select(
+        "store_id", "local_date", F.floor(F.col("_slice") * slice_us / HOUR_US).alias("hour"),
+        F.col("_inner_up").alias("up"), F.col("_inner_down").alias("down"),
+    )
+    closing = slices.select(
+        "store_id", "local_date", F.col("_last_t").alias("a"),
+        F.coalesce(F.col("_next_first"), F.col("shift_end_us")).alias("b"), F.col("_last_act").alias("act"),
+    )
+    opening = slices.where("_is_first").select(
+        "store_id", "local_date", F.col("shift_start_us").alias("a"), F.col("_first_t").alias("b"),
+        F.col("_first_act").alias("act"),
+    )
+    pieces = closing.unionByName(opening).where(F.col("b") > F.col("a"))
+    a, b = F.col("a"), F.col("b")
+    spans = pieces.withColumn("hour", F.explode(F.sequence(F.floor(a / HOUR_US), F.floor((b - 1) / HOUR_US))))
+    h0 = F.col("hour") * HOUR_US
+    shared = F.least(b, h0 + HOUR_US) - F.greatest(a, h0)
+    clipped = spans.select(
+        "store_id", "local_date", "hour",
+        F.when(F.col("act") == 1, shared).otherwise(0).alias("up"),
+        F.when(F.col("act") == 0, shared).otherwise(0).alias("down"),
+    )
+    return (
+        inner.unionByName(clipped)
+        .groupBy("store_id", "local_date", F.col("hour").cast("int").alias("hour"))
+        .agg(F.sum("up").cast("long").alias("uptime_us"), F.sum("down").cast("long").alias("downtime_us"))
+        .where(F.col("uptime_us") + F.col("downtime_us") > 0)
+    )
+
+
 def shift_totals(segments: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per shift: polls, uptime_us (active segment time) and downtime_us (length minus uptime)."""
     keys = [*extra_keys, *SHIFT_KEY]

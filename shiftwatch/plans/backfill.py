@@ -42,8 +42,16 @@ def daily_report_backfill(tables: StoreTables, options: ReportOptions = DOCUMENT
     """
     loc = localized_valid_polls(tables, options)
     anchors = loc.select(F.date_add("local_date", 1).alias("anchor_date")).distinct()
-    totals = observed_shift_totals(match_shifts(loc, tables.hours, options, distinct_intervals=False), options.slice_us)
-    daily = daily_from_shifts(totals)
+    # One pass for both kinds of shift: every poll forms the whole-day shifts;
+    # polls of the day's last hour also form the shifts of the next anchor's
+    # hour range.
+    last_hour = F.col("local_time_us") >= 23 * HOUR_US
+    tagged = loc.withColumn(
+        "range_kind", F.explode(F.array_compact(F.array(F.lit("day"), F.when(last_hour, F.lit("hour")))))
+    )
+    matched = match_shifts(tagged, tables.hours, options, distinct_intervals=False)
+    totals = observed_shift_totals(matched, options.slice_us, ["range_kind"])
+    daily = daily_from_shifts(totals.where(F.col("range_kind") == "day"))
     spread = daily.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(7)))).withColumn(
         "anchor_date", F.date_add("local_date", F.col("k"))
     ).join(anchors, "anchor_date", "left_semi")
@@ -54,10 +62,10 @@ def daily_report_backfill(tables: StoreTables, options: ReportOptions = DOCUMENT
         F.sum(F.when(is_day, F.col("uptime_us"))).cast("long").alias("uptime_last_day"),
         F.sum(F.when(is_day, F.col("downtime_us"))).cast("long").alias("downtime_last_day"),
     )
-    last_hour = loc.where(F.col("local_time_us") >= 23 * HOUR_US).withColumn(
+    hour_shifts = cap_shift_totals(totals.where(F.col("range_kind") == "hour")).withColumn(
         "anchor_date", F.date_add("local_date", 1)
     )
-    hour = capped_totals_by(last_hour, tables, options, "anchor_date").select(
+    hour = store_totals(hour_shifts, cap_us=HOUR_US, extra_keys=["anchor_date"]).select(
         "anchor_date", "store_id", F.col("uptime_us").alias("uptime_last_hour"), F.col("downtime_us").alias("downtime_last_hour")
     )
     return week_day.join(hour, ["anchor_date", "store_id"], "full").select("anchor_date", *REPORT_COLUMNS[1:])

@@ -17,7 +17,7 @@ from shiftwatch.operators.localize import localize, store_profile
 from shiftwatch.operators.matching import SHIFT_KEY, match_shifts
 from shiftwatch.operators.polls import dedupe_polls, valid_polls
 from shiftwatch.operators.schedule import weekly_intervals
-from shiftwatch.operators.segments import SEGMENT_COLUMNS, observed_shift_totals, status_segments
+from shiftwatch.operators.segments import SEGMENT_COLUMNS, hourly_totals, observed_shift_totals, status_segments
 from shiftwatch.operators.zones import store_zone_names
 from shiftwatch.sources.tables import StoreTables
 
@@ -79,20 +79,7 @@ def weekly_uptime_by_store(tables: StoreTables, options: ReportOptions = DOCUMEN
 
 def hourly_uptime_series(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
     """Per store, local date and clock hour: active and inactive segment time clipped to the hour."""
-    seg = shift_status_segments(tables, options).where(F.col("seg_end_us") > F.col("seg_start_us"))
-    a, b = F.col("seg_start_us"), F.col("seg_end_us")
-    hours = seg.withColumn("hour", F.explode(F.sequence(F.floor(a / HOUR_US), F.floor((b - 1) / HOUR_US))))
-    h0 = F.col("hour") * HOUR_US
-    shared = F.least(b, h0 + HOUR_US) - F.greatest(a, h0)
-    return (
-        hours.withColumn("_shared", shared)
-        .where(F.col("_shared") > 0)
-        .groupBy("store_id", "local_date", F.col("hour").cast("int").alias("hour"))
-        .agg(
-            F.sum(F.when(F.col("status") == "active", F.col("_shared")).otherwise(0)).cast("long").alias("uptime_us"),
-            F.sum(F.when(F.col("status") == "inactive", F.col("_shared")).otherwise(0)).cast("long").alias("downtime_us"),
-        )
-    )
+    return hourly_totals(matched_polls(tables, options, distinct_intervals=False), options.slice_us)
 
 
 def uptime_trend_by_store(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
