@@ -51,7 +51,8 @@ def _slice_summaries(matched: DataFrame, slice_us: int, keys: list[str]) -> Data
     the slice, and the slice's first and last poll (time and activity), plus
     the next slice's first poll time and whether the slice is the shift's first.
 
-    Polls are shuffled once, on (shift, slice); copies are dropped there. Only
+    Polls are shuffled and sorted once, on (shift, slice); copies are dropped
+    there. Only
     the summaries (one row per non-empty slice) are shuffled again, by shift.
     """
     t = F.col("local_time_us")
@@ -59,9 +60,15 @@ def _slice_summaries(matched: DataFrame, slice_us: int, keys: list[str]) -> Data
         matched.select(*keys, "poll_id", "local_time_us", (F.col("status") == "active").cast("int").alias("_act"))
         .withColumn("_slice", F.floor(t / slice_us))
         .repartition(*keys, "_slice")
-        .dropDuplicates([*keys, "_slice", "poll_id"])
     )
     w = Window.partitionBy(*keys, "_slice").orderBy("local_time_us", "poll_id")
+    # Copies of a poll (same time and id) are neighbours in this order; keep
+    # the first, using the same sort as the windows below.
+    rows = (
+        rows.withColumn("_keep", F.coalesce(F.lag("poll_id").over(w) != F.col("poll_id"), F.lit(True)))
+        .where("_keep")
+        .drop("_keep")
+    )
     rows = rows.withColumn("_next", F.lead(t).over(w)).withColumn("_rn", F.row_number().over(w))
     first, last = F.col("_rn") == 1, F.col("_next").isNull()
     gap = F.when(~last, F.col("_next") - t).otherwise(0)

@@ -40,7 +40,7 @@ def ordered_neighbours(
     ordinal: bool = False,
     dedupe_on: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``prev_<c>``/``next_<c>`` for every ``c`` in ``payload`` (and ``ordinal``).
+    """Add ``prev_<c>``/``next_<c>`` for every ``c`` in ``payload`` (and ``ordinal``, ``key_rows``).
 
     Args:
         df: input rows.
@@ -50,9 +50,11 @@ def ordered_neighbours(
             slice are contiguous in the order), e.g. the hour of a timestamp.
         payload: columns to carry from the neighbouring rows.
         prev, next: which neighbours to add.
-        ordinal: add ``ordinal``, the 1-based position within the key.
+        ordinal: add ``ordinal``, the 1-based position within the key, and
+            ``key_rows``, the number of rows of the key.
         dedupe_on: when given, rows equal on ``keys`` and these columns are one
-            row; duplicates are dropped inside the same shuffle.
+            row (they must also be equal in ``order``, as re-delivered copies
+            are); duplicates are dropped inside the same shuffle and sort.
     """
     keys, order, payload = list(keys), list(order), list(payload)
     # One explicit shuffle on (key, slice) feeds both the window and the
@@ -65,15 +67,22 @@ def ordered_neighbours(
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
     base = keyed.withColumn("_slice", F.coalesce(slice_col, F.lit(0))).repartition(*keys, "_slice")
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     if dedupe_on is not None:
-        base = base.dropDuplicates([*keys, "_slice", *dedupe_on])
+        # Copies are equal in the order columns, so they are neighbours in the
+        # window order: drop a row equal to its predecessor on ``dedupe_on``,
+        # using the same sort as the neighbour window below.
+        same = [F.lag(c).over(w) == F.col(c) for c in dedupe_on]
+        repeat = same[0]
+        for cond in same[1:]:
+            repeat = repeat & cond
+        base = base.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).where(~F.col("_repeat")).drop("_repeat")
     # Neighbour rows are carried whole (every column but the key), in the
     # window and in the summary alike. Both branches then need the same
     # columns, so their shuffles are identical and Spark runs it once and
     # reuses it.
     carried = F.struct(*[F.col(c) for c in base.columns if c not in keys and c != "_slice"])
     rank = F.struct(*[F.col(c) for c in order])
-    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     rows = base
     if prev:
         rows = rows.withColumn("_p", F.lag(carried).over(w))
@@ -100,6 +109,7 @@ def ordered_neighbours(
         cols.append(
             F.coalesce(F.sum("_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")
         )
+        cols.append(F.sum("_cnt").over(Window.partitionBy(*keys)).alias("key_rows"))
     summary = summary.select(*cols)
 
     out = rows.join(summary, [*keys, "_slice"], "left")

@@ -61,7 +61,7 @@ def outage_episodes(polls: DataFrame) -> DataFrame:
     first_of_run = (F.col("status") == "inactive") & F.coalesce(F.col("prev_status") != "inactive", F.lit(True))
     end_of_run = (F.col("status") == "active") & (F.col("prev_status") == "inactive")
     bounds = seq.where(first_of_run | end_of_run).select(
-        "store_id", "poll_id", "timestamp_utc", "ordinal", first_of_run.alias("is_start")
+        "store_id", "poll_id", "timestamp_utc", "ordinal", "key_rows", first_of_run.alias("is_start")
     )
     paired = ordered_neighbours(
         bounds,
@@ -72,14 +72,13 @@ def outage_episodes(polls: DataFrame) -> DataFrame:
         prev=False,
         next=True,
     ).where("is_start")
-    last = seq.groupBy("store_id").agg(F.max("ordinal").alias("_last"))
     ended = F.col("next_timestamp_utc")
-    return paired.join(last, "store_id").select(
+    return paired.select(
         "store_id",
         F.col("poll_id").alias("start_poll_id"),
         F.col("timestamp_utc").alias("started_at"),
         ended.alias("ended_at"),
-        F.coalesce(F.col("next_ordinal"), F.col("_last") + 1).__sub__(F.col("ordinal")).cast("long").alias("inactive_polls"),
+        (F.coalesce(F.col("next_ordinal"), F.col("key_rows") + 1) - F.col("ordinal")).cast("long").alias("inactive_polls"),
         F.when(ended.isNotNull(), diff_us(ended, F.col("timestamp_utc"))).alias("duration_us"),
     )
 

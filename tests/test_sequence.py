@@ -24,8 +24,9 @@ def test_matches_unsliced_window(spark):
         F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"),
         F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"),
         F.row_number().over(w).cast("long").alias("ordinal"),
+        F.count(F.lit(1)).over(Window.partitionBy("k")).alias("key_rows"),
     )
-    cols = ["k", "t", "id", "v", "prev_id", "prev_v", "next_id", "next_v", "ordinal"]
+    cols = ["k", "t", "id", "v", "prev_id", "prev_v", "next_id", "next_v", "ordinal", "key_rows"]
     assert sorted(got.select(*cols).collect()) == sorted(exp.select(*cols).collect())
 
 
