@@ -88,11 +88,6 @@ def weekly_intervals(hours: DataFrame, split_overnight: bool = True, distinct: b
     return out.distinct() if distinct else out
 
 
-def stores_with_hours(hours: DataFrame) -> DataFrame:
-    """(store_id) of every store with at least one valid hours row."""
-    return valid_hours_rows(hours).select("store_id").distinct()
-
-
 def interval_buckets(intervals: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """List each interval under every time-of-day bucket it touches.
 

@@ -125,11 +125,6 @@ def ordered_neighbours(
     return out.drop(*drop)
 
 
-def utc_hour_slice(ts: str = "timestamp_utc") -> Column:
-    """Whole hours since 1970-01-01 of a ``timestamp_ntz`` (works before 1970 too)."""
-    return F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
-
-
 def utc_slice(ts: str = "timestamp_utc", width_us: int = HISTORY_SLICE_US) -> Column:
     """Whole ``width_us`` periods since 1970-01-01 of a UTC ``timestamp_ntz``."""
     return F.floor(epoch_us(F.col(ts)) / width_us)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.config import DAY_US, DOCUMENTED, HOUR_US, ReportOptions
+from shiftwatch.config import DAY_US, DOCUMENTED, ReportOptions
 from shiftwatch.operators.localize import localize, store_profile
 from shiftwatch.operators.matching import SHIFT_KEY, match_shifts
 from shiftwatch.operators.polls import dedupe_polls, valid_polls
