@@ -22,3 +22,33 @@ def test_no_python_in_the_report(spark, data_dir):
     t = load_store_tables(spark, f"{data_dir}/sf0.001")
     plan = plan_text(uptime_report_for(t, datetime(2024, 3, 10, 12), DOCUMENTED, "r"))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_report_shuffles_the_polls_once(spark, data_dir):
+    t = load_store_tables(spark, f"{data_dir}/sf0.001")
+    plan = plan_text(uptime_report_for(t, datetime(2024, 3, 10, 12), DOCUMENTED, "r"))
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("store_polls.parquet") == 1
+
+
+def test_sequence_scans_its_input_once(spark, data_dir):
+    from shiftwatch.plans.feed import status_changes
+    from shiftwatch.sources.tables import read_polls
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(status_changes(read_polls(spark, f"{data_dir}/sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("store_polls.parquet") == 1
+    assert "ReusedExchange" in plan
+
+
+def test_small_dimensions_are_broadcast_after_a_count(spark, data_dir):
+    from shiftwatch.operators.broadcast import broadcast_if_bounded
+
+    t = load_store_tables(spark, f"{data_dir}/sf0.001")
+    small = broadcast_if_bounded(t.zones, max_rows=10_000)
+    large = broadcast_if_bounded(t.zones, max_rows=1)
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
