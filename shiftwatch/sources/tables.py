@@ -53,10 +53,12 @@ def balance_splits(df: DataFrame) -> DataFrame:
     then run every per-row step before the first shuffle alone. A large
     input already has many splits and is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_polls(spark: SparkSession, base: str) -> DataFrame:
