@@ -11,8 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+#: Rows that a batch function gets at once, which bounds a worker's memory.
+ROWS_AT_ONCE = 500
+
+
 def map_rows(rows: DataFrame, schema: str, start: Callable[[], Callable[..., list]]) -> DataFrame:
-    """Apply a function to whole Arrow batches of `rows`.
+    """Apply a function to Arrow batches of `rows`.
 
     `start()` runs once per task and returns the batch function. That function
     gets the batch's columns as lists and returns the output columns as lists or Arrow arrays.
@@ -24,8 +28,8 @@ def map_rows(rows: DataFrame, schema: str, start: Callable[[], Callable[..., lis
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start()
-        for batch in batches:
-            columns = convert(*(c.to_pylist() for c in batch.columns))
+        for part in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            columns = convert(*(c.to_pylist() for c in part.columns))
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(columns, types, strict=True)], schema=types)
 
     return rows.mapInArrow(run, fields)

@@ -25,10 +25,10 @@ BLANK = "▁"
 #: Parts of a text that no piece crosses: blanks with the letters, digits or marks after them.
 WORD = re.compile(f"{BLANK}*(?:[^\\W\\d_²]+|\\d+|(?:[^\\w{BLANK}]|[_²])+)|{BLANK}+")
 NEVER = np.iinfo(np.int32).max
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 CACHED_WORD_CHARS = 40
 #: Characters of new words whose lattice is built at once.
-LATTICE_CHARS = 100_000
+LATTICE_CHARS = 50_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -30,9 +30,9 @@ from shiftwatch.llm.rows import map_rows
 UNIT = regex.compile(r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+")
 #: The byte-level split of the encoding.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_UNITS = 200_000
+CACHED_UNITS = 100_000
 CACHED_UNIT_CHARS = 40
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 200_000
 #: The rank of a merge that doesn't exist.
 NEVER = 1 << 40
 
