@@ -1,6 +1,8 @@
 """Session settings the jobs are tuned for, and the shared checkpoint folder."""
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that matter for these plans: adaptive execution re-plans joins
@@ -29,9 +31,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return b.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; the jobs that need one fail without it."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: streaming and publishing jobs need a shared folder")
-    return root.rstrip("/")
+def shared_folder(spark: SparkSession) -> str:
+    """Where driver and executors share intermediate data and stored results.
+
+    ``spark.checkpoint.dir``; where that is unset, a folder in the warehouse.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared").rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
