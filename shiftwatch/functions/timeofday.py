@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftwatch.config import DAY_US, HOUR_US
 
 # A well-formed opening time: exactly HH:MM:SS with hours 00-24, no blanks.
-CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]\z"
 # Latest clock time allowed; '24:00:00' means midnight at the end of the day.
 LATEST_CLOCK_TIME = "24:00:00"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Entries of the zone database directory that are not zones a store can use.
-NOT_ZONES = frozenset({"Factory", "localtime", "posixrules", "ROC"})
+NOT_ZONES = frozenset({"Factory", "localtime", "posixrules"})
 
 
 @lru_cache(maxsize=1)
@@ -25,3 +25,8 @@ def known_zone_names() -> tuple[str, ...]:
 def is_known_zone(c: Column) -> Column:
     """True when ``c`` exactly names an IANA zone; False for NULL."""
     return F.coalesce(c.isin(list(known_zone_names())), F.lit(False))
+
+
+def convertible_zone(c: Column) -> Column:
+    """The name under which Spark converts times of zone ``c``: it lacks ``ROC``, an alias of Asia/Taipei."""
+    return F.when(c == "ROC", F.lit("Asia/Taipei")).otherwise(c)

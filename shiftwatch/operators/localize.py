@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from shiftwatch.config import DOCUMENTED, ReportOptions
 from shiftwatch.functions.timeofday import time_of_day_us
-from shiftwatch.functions.zones import is_known_zone
+from shiftwatch.functions.zones import convertible_zone, is_known_zone
 from shiftwatch.operators.schedule import valid_hours_row
-from shiftwatch.operators.broadcast import broadcast_if_bounded
-from shiftwatch.sources.tables import balance_splits
 from shiftwatch.operators.zones import store_zone_names
 
 LOCALIZED_COLUMNS = [
@@ -47,6 +45,7 @@ def store_profile(zones: DataFrame, hours: DataFrame) -> DataFrame:
 
 def local_time(ts: Column, zone: Column, options: ReportOptions) -> Column:
     """The wall-clock value the report computes in, as ``timestamp_ntz``."""
+    zone = convertible_zone(zone)
     if options.local_to_utc:
         return F.convert_timezone(zone, F.lit("UTC"), ts)
     return F.convert_timezone(F.lit("UTC"), zone, ts)
@@ -58,10 +57,7 @@ def localize(polls: DataFrame, profile: DataFrame, options: ReportOptions = DOCU
     Keeps every input column; ``timezone_str`` becomes the effective zone and
     ``has_hours`` the store's schedule flag.
     """
-    # Zone conversion, the schedule join and the range tagging that follow are
-    # the heaviest per-row work before the first shuffle; make sure they run
-    # on all cores even when the input arrives in a single split.
-    joined = balance_splits(polls).join(broadcast_if_bounded(profile), "store_id", "left")
+    joined = polls.join(profile, "store_id", "left")
     zone = F.coalesce(F.col("timezone_str"), F.lit(options.default_zone))
     local_ts = local_time(F.col("timestamp_utc"), zone, options)
     return (

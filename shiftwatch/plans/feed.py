@@ -225,7 +225,9 @@ def with_lag(clean: DataFrame) -> DataFrame:
 
 def late_poll_arrivals(polls: DataFrame, late_after_us: int = HOUR_US) -> DataFrame:
     """Per store and UTC poll date: polls delivered more than an hour late and the worst delay."""
-    late = with_lag(dedupe_polls(polls)).where(F.col("lag_us") > late_after_us)
+    # Copies of a poll are equal, so the few late ones are picked before any shuffle.
+    late = dedupe_polls(with_lag(polls).where(F.col("lag_us") > late_after_us).drop("lag_us"))
+    late = with_lag(late)
     return late.groupBy("store_id", F.to_date("timestamp_utc").alias("poll_date")).agg(
         F.count(F.lit(1)).alias("late_polls"), F.max("lag_us").alias("max_lag_us")
     )

@@ -204,7 +204,7 @@ def orphan_store_metadata(tables: StoreTables) -> DataFrame:
     z = tables.zones.select("store_id").distinct().withColumn("in_zones", F.lit(True))
     h = tables.hours.select("store_id").distinct().withColumn("in_hours", F.lit(True))
     meta = z.join(h, "store_id", "full")
-    return meta.join(tables.polls.select("store_id"), "store_id", "left_anti").select(
+    return meta.join(tables.polls.select("store_id").distinct(), "store_id", "left_anti").select(
         "store_id",
         F.coalesce("in_zones", F.lit(False)).alias("in_zones"),
         F.coalesce("in_hours", F.lit(False)).alias("in_hours"),

@@ -46,21 +46,6 @@ def _typed(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*cols)
 
 
-def balance_splits(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one row group is read by one task, which would
-    then run every per-row step before the first shuffle alone. A large
-    input already has many splits and is returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_polls(spark: SparkSession, base: str) -> DataFrame:
     return _typed(read_table(spark, base, "store_polls"), POLLS_SCHEMA)
 

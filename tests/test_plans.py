@@ -44,11 +44,18 @@ def test_sequence_scans_its_input_once(spark, data_dir):
     assert "ReusedExchange" in plan
 
 
-def test_small_dimensions_are_broadcast_after_a_count(spark, data_dir):
-    from shiftwatch.operators.broadcast import broadcast_if_bounded
-
+def test_building_a_range_report_starts_no_job(spark, data_dir):
     t = load_store_tables(spark, f"{data_dir}/sf0.001")
-    small = broadcast_if_bounded(t.zones, max_rows=10_000)
-    large = broadcast_if_bounded(t.zones, max_rows=1)
-    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+    spark.sparkContext.setJobGroup("building", "range report")
+    try:
+        range_uptime(t, datetime(2024, 3, 4), datetime(2024, 3, 11))
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_orphans_compare_distinct_stores(spark, data_dir):
+    from shiftwatch.plans.history import orphan_store_metadata
+
+    plan = plan_text(orphan_store_metadata(load_store_tables(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("HashAggregate") >= 6  # zones, hours and polls each reduce to their stores
