@@ -3,13 +3,17 @@ store tables (``store_polls``, ``store_zones``, ``store_hours`` as Parquet)
 and returns the job's result as a DataFrame, with default parameters.
 
 The functions behind them take DataFrames and parameters and can be
-composed freely; these wrappers only read the tables.
+composed freely. Reports are stored as runs and returned from there; clean
+and rejected rows are written to tables. All results go to new folders in the
+session's shared folder (``session.shared_folder``).
 """
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwatch.config import AS_CODED, DOCUMENTED
 from shiftwatch.operators import polls as polls_ops
@@ -17,6 +21,8 @@ from shiftwatch.operators import schedule as schedule_ops
 from shiftwatch.operators import zones as zones_ops
 from shiftwatch.operators.localize import localized_polls as _localized_polls
 from shiftwatch.plans import backfill, feed, history, report, report_views
+from shiftwatch.session import new_folder
+from shiftwatch.sources import report_store
 from shiftwatch.sources.tables import load_store_tables, read_hours, read_polls, read_zones
 
 # Local range of the stand-alone range jobs: the week of 2024-03-04, which
@@ -32,16 +38,36 @@ AS_OF_ANCHOR = datetime(2024, 3, 10, 12)
 
 # --- report -----------------------------------------------------------------
 
+def _stored_run(spark: SparkSession, compute: Callable[[str], DataFrame]) -> tuple[str, str]:
+    """Record, compute and publish one run; returns the store's folder and the run's id."""
+    root = new_folder(spark, "reports")
+    report_id, published = report_store.trigger(spark, root, compute)
+    published.result()
+    return root, report_id
+
+
 def uptime_report(spark: SparkSession, base: str) -> DataFrame:
-    return report.uptime_report(load_store_tables(spark, base), DOCUMENTED)
+    tables = load_store_tables(spark, base)
+    return report_store.read_run(spark, *_stored_run(spark, lambda run: report.uptime_report(tables, DOCUMENTED, run)))
 
 
 def uptime_report_as_coded(spark: SparkSession, base: str) -> DataFrame:
-    return report.uptime_report(load_store_tables(spark, base), AS_CODED)
+    tables = load_store_tables(spark, base)
+    return report_store.read_run(spark, *_stored_run(spark, lambda run: report.uptime_report(tables, AS_CODED, run)))
 
 
 def uptime_report_as_of(spark: SparkSession, base: str) -> DataFrame:
-    return report.uptime_report_for(load_store_tables(spark, base), AS_OF_ANCHOR, DOCUMENTED)
+    tables = load_store_tables(spark, base)
+    return report_store.read_run(spark, *_stored_run(spark, lambda run: report.uptime_report_for(tables, AS_OF_ANCHOR, DOCUMENTED, run)))
+
+
+def stored_run_export(spark: SparkSession, base: str) -> DataFrame:
+    """A stored report run, exported by its id as CSV and read back as text."""
+    tables = load_store_tables(spark, base)
+    root, report_id = _stored_run(spark, lambda run: report.uptime_report(tables, DOCUMENTED, run))
+    path = f"{root}/export-{report_id}"
+    report_store.export_csv(report_store.read_run(spark, root, report_id), path)
+    return spark.read.option("header", True).csv(path)
 
 
 def report_anchor(spark: SparkSession, base: str) -> DataFrame:
@@ -162,20 +188,33 @@ def overlapping_shift_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 # --- validation ----------------------------------------------------------------
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return what it holds."""
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def dedupe_polls(spark: SparkSession, base: str) -> DataFrame:
-    return polls_ops.dedupe_polls(read_polls(spark, base))
+    """The clean polls table, partitioned by UTC date."""
+    path = new_folder(spark, "clean-polls")
+    clean = polls_ops.dedupe_polls(read_polls(spark, base))
+    by_date = clean.withColumn("poll_date", F.to_date("timestamp_utc"))
+    # One group of tasks per date keeps the number of files down; a hint, so that large dates stay split.
+    by_date.hint("rebalance", "poll_date").write.partitionBy("poll_date").parquet(path)
+    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
 def validate_polls(spark: SparkSession, base: str) -> DataFrame:
-    return polls_ops.validate_polls(read_polls(spark, base))
+    return _written(polls_ops.validate_polls(read_polls(spark, base)), "rejected-polls")
 
 
 def validate_store_hours(spark: SparkSession, base: str) -> DataFrame:
-    return schedule_ops.validate_store_hours(read_hours(spark, base))
+    return _written(schedule_ops.validate_store_hours(read_hours(spark, base)), "rejected-hours")
 
 
 def validate_store_zones(spark: SparkSession, base: str) -> DataFrame:
-    return zones_ops.validate_store_zones(read_zones(spark, base))
+    return _written(zones_ops.validate_store_zones(read_zones(spark, base)), "rejected-zones")
 
 
 # --- poll feed -------------------------------------------------------------------
@@ -242,6 +281,9 @@ def store_outage_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def report_export(spark: SparkSession, base: str) -> DataFrame:
     """The flagship report as delivered to users: whole minutes (hour) or hours (day, week)."""
-    from shiftwatch.sources.report_store import format_report
+    return report_store.format_report(report.uptime_report(load_store_tables(spark, base), DOCUMENTED))
+
 
-    return format_report(report.uptime_report(load_store_tables(spark, base), DOCUMENTED))
+def report_export_as_coded(spark: SparkSession, base: str) -> DataFrame:
+    """The as-coded report as older consumers get it: whole units under their labels."""
+    return report_store.format_report_as_coded(report.uptime_report(load_store_tables(spark, base), AS_CODED))
