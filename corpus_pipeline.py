@@ -7,13 +7,11 @@ every stage's result, so that a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwatch.llm import personal_data, quality_rules, sentence_pieces, simhash, source_mixing, token_counts
-from shiftwatch.llm.rows import shared_folder
+from shiftwatch.session import new_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table in `folder`; results go to the session's shared folder."""
-    root = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    root = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, folder).write.parquet(f"{root}/{number}")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from shiftwatch.session import shared_folder
+
 
 #: Rows that a batch function gets at once, which bounds a worker's memory.
 ROWS_AT_ONCE = 500
@@ -48,12 +50,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that driver and executors share."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-
-
 def text_bytes(column: str = "text"):
     """UTF-8 bytes of a text column, null as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

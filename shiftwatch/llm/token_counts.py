@@ -17,7 +17,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+from array import array
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import regex
@@ -30,9 +32,9 @@ from shiftwatch.llm.rows import map_rows
 UNIT = regex.compile(r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+")
 #: The byte-level split of the encoding.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_UNITS = 100_000
+CACHED_UNITS = 400_000
 CACHED_UNIT_CHARS = 40
-CACHED_PAIRS = 200_000
+CACHED_PAIRS = 500_000
 #: The rank of a merge that doesn't exist.
 NEVER = 1 << 40
 
@@ -46,7 +48,8 @@ class _Units(dict):
     def __missing__(self, unit: str) -> bytes:
         found = self.older.get(unit)
         if found is None:
-            found = np.diff(np.array(self.compute(unit), np.int32), prepend=np.int32(0)).tobytes()
+            counts = self.compute(unit)
+            found = array("i", map(sub, counts, [0, *counts])).tobytes()
         if len(unit) <= CACHED_UNIT_CHARS:
             if len(self) >= CACHED_UNITS:
                 self.older = dict(self)
