@@ -23,7 +23,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 def letters_only(text: str) -> str:
     """Lower-cased runs of letters, each between single blanks; empty without a letter."""
     words = _WORDS.findall(text.lower())
-    return f" {' '.join(words)} " if words else ""
+    # Runs may consist of signs like ² alone, which are no letters.
+    return f" {' '.join(words)} " if any(c.isalpha() for w in words for c in w) else ""
 
 
 def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 65_536, passage_chars: int = 2_000, max_languages: int = 64, text: str = "text", lang: str = "lang") -> dict[str, bytes]:

@@ -122,11 +122,12 @@ def scan_licenses(
             spaced = b" " + b" ".join(words) + b" "
             places, labels = [], set()
             for phrase, label in wanted:
-                at = spaced.find(phrase)
+                at, counted, word = spaced.find(phrase), 0, 0
                 while at >= 0:
-                    places.append(spaced.count(b" ", 0, at))
+                    word += spaced.count(b" ", counted, at)
+                    places.append(word)
                     labels.add(label)
-                    at = spaced.find(phrase, at + 1)
+                    counted, at = at, spaced.find(phrase, at + 1)
             declared = []
             if not index.prefixes.keys().isdisjoint(words):
                 declared = [(n, label, share) for n, line in enumerate(data.split(b"\n")) for label, share in sorted(index.matches(line).items())]

@@ -104,6 +104,11 @@ def brute_force_spans(text):
     return [(n, *m.span()) for n, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m)]
 
 
+def test_texts_without_letters_have_no_language(spark):
+    found = language_id.identify_language(rows(spark, [None, "", " 12 ", "² ½ ³", "the ²"]), {"en": b" the and of ", "fr": b" le la les "}).collect()
+    assert [r.closest is None for r in found] == [True, True, True, True, False]
+
+
 def test_pattern_spans_equal_plain_searches():
     for text in random_texts(["a", "b_", "@", ".", "1", "25", "255", "4", "-", " ", "+", "(", ")", "x.y", "0000", "é", "4111 1111 1111 1111"], 20000, 4):
         assert personal_data.pattern_spans(text) == brute_force_spans(text), text
