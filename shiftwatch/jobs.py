@@ -111,11 +111,13 @@ def uptime_by_weekday_zone_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def last_hour_backfill(spark: SparkSession, base: str) -> DataFrame:
-    return backfill.last_hour_backfill(load_store_tables(spark, base))
+    """The stored hourly table of last-hour figures, a part per hour."""
+    return backfill.store_last_hours(load_store_tables(spark, base), new_folder(spark, "last-hours"))
 
 
 def daily_report_backfill(spark: SparkSession, base: str) -> DataFrame:
-    return backfill.daily_report_backfill(load_store_tables(spark, base))
+    """The stored history of as-of reports, a part per anchor date."""
+    return backfill.store_daily_reports(load_store_tables(spark, base), new_folder(spark, "daily-reports"))
 
 
 # --- whole history -----------------------------------------------------------
