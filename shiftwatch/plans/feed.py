@@ -172,23 +172,15 @@ def poll_gaps(polls: DataFrame) -> DataFrame:
 
 def poll_gap_stats(polls: DataFrame) -> DataFrame:
     """Per store: polls, first and last poll, longest gap and mean spacing."""
-    clean = dedupe_polls(polls)
-    span = clean.groupBy("store_id").agg(
+    gap = diff_us(F.col("timestamp_utc"), F.col("prev_timestamp_utc"))
+    per_store = poll_sequence(polls, payload=("timestamp_utc",)).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.min("timestamp_utc").alias("first_poll_at"),
         F.max("timestamp_utc").alias("last_poll_at"),
+        F.max(gap).cast("long").alias("max_gap_us"),
     )
-    gaps = poll_gaps(polls).groupBy("store_id").agg(F.max("gap_us").alias("max_gap_us"))
-    return span.join(gaps, "store_id", "left").select(
-        "store_id",
-        "polls",
-        "first_poll_at",
-        "last_poll_at",
-        F.when(F.col("polls") > 1, F.col("max_gap_us")).cast("long").alias("max_gap_us"),
-        F.when(
-            F.col("polls") > 1, diff_us(F.col("last_poll_at"), F.col("first_poll_at")) / (F.col("polls") - 1)
-        ).alias("mean_gap_us"),
-    )
+    span = diff_us(F.col("last_poll_at"), F.col("first_poll_at"))
+    return per_store.withColumn("mean_gap_us", F.when(F.col("polls") > 1, span / (F.col("polls") - 1)))
 
 
 def approx_poll_gap_quantiles(polls: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -249,27 +241,30 @@ def conflicting_same_instant_polls(polls: DataFrame) -> DataFrame:
 
 def poll_quality_summary(polls: DataFrame) -> DataFrame:
     """Per store in the raw feed: rows, distinct polls, copies, invalid polls, tie instants, late and early polls."""
-    raw = polls.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("poll_id").alias("distinct_polls"),
-        F.countDistinct(F.when(~is_valid_poll(), F.col("poll_id"))).alias("invalid_polls"),
-    )
-    clean = with_lag(dedupe_polls(polls))
-    timing = clean.groupBy("store_id").agg(
-        F.sum((F.col("lag_us") > HOUR_US).cast("long")).alias("late_polls"),
-        F.sum((F.col("lag_us") < 0).cast("long")).alias("early_polls"),
+    # Copies are equal: first each poll once, then each instant of a store, then the store.
+    each = with_lag(
+        polls.groupBy("store_id", "poll_id").agg(
+            F.count(F.lit(1)).alias("rows"), *(F.max(c).alias(c) for c in ("timestamp_utc", "status", "received_at"))
+        )
+    ).withColumn("valid", is_valid_poll())
+    valid = F.col("valid")
+    instants = each.groupBy("store_id", F.when(valid, F.col("timestamp_utc")).alias("instant")).agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_if(valid & (F.col("lag_us") > HOUR_US)).alias("late"),
+        F.count_if(valid & (F.col("lag_us") < 0)).alias("early"),
+        F.min(F.when(valid, F.col("status"))).alias("one_status"),
+        F.max(F.when(valid, F.col("status"))).alias("other_status"),
     )
-    ties = conflicting_same_instant_polls(polls).groupBy("store_id").agg(F.count(F.lit(1)).alias("tie_instants"))
-    zero = F.lit(0).cast("long")
-    return raw.join(timing, "store_id", "left").join(ties, "store_id", "left").select(
-        "store_id",
-        "total_rows",
-        "distinct_polls",
-        (F.col("total_rows") - F.col("distinct_polls")).alias("copies"),
-        "invalid_polls",
-        F.coalesce("tie_instants", zero).alias("tie_instants"),
-        F.coalesce("late_polls", zero).alias("late_polls"),
-        F.coalesce("early_polls", zero).alias("early_polls"),
+    return instants.groupBy("store_id").agg(
+        F.sum("rows").alias("total_rows"),
+        F.sum("polls").alias("distinct_polls"),
+        (F.sum("rows") - F.sum("polls")).alias("copies"),
+        F.sum("invalid").alias("invalid_polls"),
+        F.count_if(F.col("one_status") != F.col("other_status")).alias("tie_instants"),
+        F.sum("late").alias("late_polls"),
+        F.sum("early").alias("early_polls"),
     )
 
 

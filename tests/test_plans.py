@@ -59,3 +59,11 @@ def test_orphans_compare_distinct_stores(spark, data_dir):
 
     plan = plan_text(orphan_store_metadata(load_store_tables(spark, f"{data_dir}/sf0.001")))
     assert plan.count("HashAggregate") >= 6  # zones, hours and polls each reduce to their stores
+
+
+def test_feed_summaries_scan_the_polls_once(spark, data_dir):
+    from shiftwatch.plans.feed import poll_quality_summary
+    from shiftwatch.sources.tables import read_polls
+
+    plan = plan_text(poll_quality_summary(read_polls(spark, f"{data_dir}/sf0.001")))
+    assert plan.count("store_polls.parquet") == 1
