@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import functools
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.llm.rows import map_rows
+from shiftwatch.llm.rows import map_columns, map_rows
 
 BLANK = "▁"
 #: Parts of a text that no piece crosses: blanks with the letters, digits or marks after them.
@@ -122,7 +124,7 @@ class PieceEncoder:
         words = [WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = {w: p for w, p in self.known.items() if len(w) <= CACHED_WORD_CHARS}, {}
-        new = dict.fromkeys(w for text in words for w in text if w not in self.known)
+        new = {w: None for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.known}
         for w in [w for w in new if w in self.older]:
             self.known[w] = self.older[w]
             del new[w]
@@ -196,8 +198,15 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids") -
     place = encoded.columns.index(ids)
 
     def start():
-        spelled = _encoder(shipped.value).table.bytes
-        text = lambda pieces: b"".join(map(spelled.__getitem__, pieces)).decode("utf-8", "replace").removeprefix(" ")
-        return lambda *columns: [*columns, [None if pieces is None else text(pieces) for pieces in columns[place]]]
+        spelled = pa.array(_encoder(shipped.value).table.bytes, pa.binary())
 
-    return map_rows(encoded, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields) + ", decoded string", start)
+        def convert(*columns):
+            pieces = columns[place]
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)])
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.take(pieces.flatten()), mask=pieces.is_null())
+            texts = pc.binary_join(parts, b"").to_pylist()
+            return [*columns, [None if t is None else t.decode("utf-8", "replace").removeprefix(" ") for t in texts]]
+
+        return convert
+
+    return map_columns(encoded, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields) + ", decoded string", start)

@@ -57,6 +57,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert [r.piece_ids for r in encoded.collect()] == [library.encode(t or "") for t in ODD_TEXTS]
     assert [r.decoded for r in sentence_pieces.decode_pieces(encoded, path).collect()] == [t or "" for t in ODD_TEXTS]
     assert sentence_pieces.encode_pieces(rows(spark, []), path).count() == 0
+    some = spark.createDataFrame([(None, 1), ([], 2), (None, 3)], "piece_ids array<int>, decoded_from int").coalesce(1)
+    assert [r.decoded for r in sentence_pieces.decode_pieces(some, path).collect()] == [None, "", None]
 
 
 def test_license_templates_equal_comparing_every_line(spark):
