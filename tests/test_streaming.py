@@ -1,7 +1,7 @@
 """Streaming jobs on small made-up polls."""
 from datetime import datetime, timedelta
 
-from shiftwatch.sources.tables import POLLS_SCHEMA
+from shiftwatch.sources.tables import HOURS_SCHEMA, POLLS_SCHEMA, ZONES_SCHEMA
 from shiftwatch.streaming import jobs
 
 
@@ -17,3 +17,21 @@ def test_a_probe_clock_far_ahead_costs_no_other_poll(spark, tmp_path):
         jobs.start_poll_counts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     found = {r.window_start: (r.polls, r.stores) for r in jobs.read_poll_counts(spark, f"{tmp_path}/out").collect()}
     assert found == {noon: (3, 2), noon + timedelta(hours=5): (1, 1)}
+
+
+def test_a_batch_replaces_only_the_dates_it_touches(spark, tmp_path):
+    start = datetime(2024, 3, 4, 18)
+    deliveries = [[(1, 1, 0, "active"), (2, 1, 2, "inactive")], [(3, 1, 24, "active")], [(4, 1, 25, "active"), (3, 1, 24, "active")]]
+    zones, hours = spark.createDataFrame([(1, "America/Chicago")], ZONES_SCHEMA), spark.createDataFrame([], HOURS_SCHEMA)
+    for n, polls in enumerate(deliveries):  # id, store, hours after the start, status
+        times = [(poll, store, start + timedelta(hours=h), status, start + timedelta(hours=h)) for poll, store, h, status in polls]
+        spark.createDataFrame(times, POLLS_SCHEMA).write.parquet(f"{tmp_path}/in/{n}")
+        stream = spark.readStream.schema(POLLS_SCHEMA).parquet(f"{tmp_path}/in/*")
+        jobs.start_status_alerts(stream, f"{tmp_path}/a", f"{tmp_path}/ca").awaitTermination()
+        jobs.start_daily_uptime(stream, zones, hours, f"{tmp_path}/d", f"{tmp_path}/cd").awaitTermination()
+    alerts = jobs.read_status_alerts(spark, f"{tmp_path}/a").collect()
+    assert sorted((r.previous_poll_id, r.poll_id, r.to_status) for r in alerts) == [(1, 2, "inactive"), (2, 3, "active")]
+    assert sorted(str(r.local_date) for r in jobs.read_daily_uptime(spark, f"{tmp_path}/d").collect()) == ["2024-03-04", "2024-03-05"]
+    for table in ("a/alerts", "d/daily"):
+        written = spark.read.json(f"{tmp_path}/{table}/finished").groupBy("part").count().collect()
+        assert {r.part: r["count"] for r in written} == {"2024-03-04": 1, "2024-03-05": 2}
