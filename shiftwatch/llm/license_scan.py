@@ -22,6 +22,9 @@ from shiftwatch.llm.rows import map_rows, text_bytes
 #: Phrases that name a license, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+#: Kinds and versions of Creative Commons licenses.
+_COMMONS = [(kind, version) for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+
 #: Wordings by which texts and files declare their license, with their labels.
 TEMPLATES = {
     "licensed under the apache license version 2 0": "apache-2.0",
@@ -34,7 +37,8 @@ TEMPLATES = {
     "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
     "this text is available under cc by 4 0": "cc-by-4.0",
-    "copyright all rights reserved": "all-rights-reserved",
+    **{f"licensed under cc {kind} {version}".replace("-", " ").replace(".", " "): f"cc-{kind}-{version}" for kind, version in _COMMONS},
+    "all rights reserved": "all-rights-reserved",
 }
 
 #: Lower-cases A-Z and blanks every other ASCII byte that is no letter or digit.
@@ -58,6 +62,7 @@ class TemplateIndex:
         for n, ((words, _), needed) in enumerate(zip(self.templates, self.needed, strict=True)):
             for at, word in enumerate(sorted(words, key=self.rank.get)[: len(words) - needed + 1]):
                 self.prefixes[word].append((n, len(words) - at))
+        self.wider = {label: {other for more, other in self.templates for words, name in self.templates if name == label != other and words < more} for _, label in self.templates}
 
     def matches(self, block: bytes) -> dict[str, float]:
         """Labels whose template the block contains, with the share of its words found."""
@@ -77,6 +82,11 @@ class TemplateIndex:
                         found[label] = max(found.get(label, 0.0), shared / len(template))
         return found
 
+    def closest(self, found: Mapping[str, float]) -> set[str]:
+        """The labels with the largest share; of a template and a longer one that contains it, only the longer one's."""
+        best = {label for label, share in found.items() if share == max(found.values())}
+        return {label for label in best if best.isdisjoint(self.wider[label])}
+
 
 def template_word_frequency(docs: DataFrame, templates: Mapping[str, str], text: str = "text") -> dict[bytes, int]:
     """Number of documents that hold each template word; as many values as the templates have words."""
@@ -128,14 +138,13 @@ def scan_licenses(
                     places.append(word)
                     labels.add(label)
                     counted, at = at, spaced.find(phrase, at + 1)
-            declared = []
+            declared, every = [], set(labels)
             if not index.prefixes.keys().isdisjoint(words):
-                declared = [(n, label, share) for n, line in enumerate(data.split(b"\n")) for label, share in sorted(index.matches(line).items())]
+                for n, line in enumerate(data.split(b"\n")):
+                    if found := index.matches(line):
+                        declared += [(n, label, share) for label, share in sorted(found.items())]
+                        every |= index.closest(found)
             score = 1.0 if places else max((share for *_, share in declared), default=0.0)
-            closest: dict[int, float] = {}
-            for n, _, share in declared:
-                closest[n] = max(closest.get(n, 0.0), share)
-            every = labels | {label for n, label, share in declared if share == closest[n]}
             first, last = (min(places), max(places)) if places else (None, None)
             return len(words), len(places), first, last, ",".join(sorted(labels)), ",".join(sorted(every)), score, [dict(zip(("line", "label", "share"), d, strict=True)) for d in declared]
 

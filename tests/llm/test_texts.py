@@ -84,6 +84,22 @@ def test_license_scan(spark):
     assert license_scan.scan_licenses(rows(spark, [])).count() == 0
 
 
+def test_every_kind_of_license_line_has_its_label(spark):
+    labels = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "All rights reserved.": "all-rights-reserved",
+        "Copyright 2020 by nobody. All rights reserved.": "all-rights-reserved",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY 4.0.": "cc-by,cc-by-4.0",
+        "Licensed under CC BY-NC-SA 3.0.": "cc-by,cc-by-nc-sa-3.0",
+        "Released under the MIT License.": "mit,mit-notice",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "All rights are with the authors.": "",
+    }
+    found = license_scan.scan_licenses(rows(spark, [f"Some text.\n{line}\nMore text." for line in labels])).collect()
+    assert [r.labels for r in found] == list(labels.values())
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     learnt = language_id.learn_dictionaries(docs.where("doc_id % 5 != 0"))
