@@ -1,107 +1,116 @@
 """Mixing sources to target weights by a fair schedule.
 
-Each source's documents are cut into blocks of equal size. With weight a/p,
-block i of a source may run from slot floor(i * p / a) and must run before
-ceil((i + 1) * p / a); the earliest deadline goes first. So at every slot each
-source has had its share to within less than one block. The schedule repeats
-after p slots, so one period gives the slot of any block, however many there are.
-When a source has no blocks left, the others go on in proportion to their weights.
+Each source's documents are cut into blocks of equal size. Ideally all sources
+would run at once, each at a speed in proportion to its weight, and the others
+would go on in the same proportions when one ends. A block may run from the slot
+in which it would begin there, and must run before the slot after its end; the
+earliest deadline goes first. So at every slot each source has had its share to
+within less than one block, however many sources and blocks there are.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructType
 
 from shiftwatch.llm.rows import cut_lineage
 
-#: Sources beyond the largest so many share one place in the schedule.
-MAX_SOURCES = 255
 #: Slices of a source between which offsets are added up.
 SLICES = 1024
+#: Share of a slot within which times count as equal.
+SAME_TIME = 1e-6
+#: Stands for weights of zero and less.
+LEAST_WEIGHT = 1e-100
 
 
-def fair_slots(parts: Mapping[int, int]) -> dict[int, list[int]]:
-    """For each source its slots in one period of sum(parts) slots, as the earliest deadline first gives them."""
-    period = sum(parts.values())
-    waiting = [(0, source, 0) for source in sorted(parts)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    slots: dict[int, list[int]] = {source: [] for source in parts}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // parts[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        slots[source].append(slot)
-        if block + 1 < parts[source]:
-            heapq.heappush(waiting, ((block + 1) * period // parts[source], source, block + 1))
-    return slots
-
-
-def schedule_phases(parts: Mapping[int, int], blocks: Mapping[int, int]) -> dict[int, list[tuple]]:
-    """For each source its phases (first block, end block, first slot, period, blocks a period, slots in it)."""
-    phases: dict[int, list[tuple]] = {source: [] for source in blocks}
-    used = dict.fromkeys(blocks, 0)
-    start = 0
-    while active := {s: parts[s] for s in blocks if used[s] < blocks[s]}:
-        slots, period = fair_slots(active), sum(active.values())
-        ends = (((blocks[s] - used[s] - 1) // a) * period + slots[s][(blocks[s] - used[s] - 1) % a] for s, a in active.items())
-        length = min(ends) + 1
-        for s, a in active.items():
-            ran = length // period * a + sum(at < length % period for at in slots[s])
-            phases[s].append((used[s], used[s] + ran, start, period, a, slots[s]))
-            used[s] += ran
-        start += length
-    return phases
-
-
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, block_chars: int = 65_536, period: int = 1_000, key: str = "doc_id", source: str = "source", size: str = "size") -> DataFrame:
+def fair_slots(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """For each slot the number of its source and the source's block, as the earliest deadline first gives them."""
+    ends = sorted((count / weight, n) for n, (weight, count) in enumerate(zip(weights, blocks, strict=True)))
+    # The joint weight of the sources that go on after so many have ended.
+    rates = [*accumulate(weights[n] for _, n in reversed(ends))][::-1]
+    waiting = [(0.0, n, 0) for n in range(len(blocks))]
+    ready: list[tuple[float, int, int]] = []
+    ended, time, done = 0, 0.0, 0.0
+    for slot in range(sum(blocks)):
+        until = slot + 1 - SAME_TIME
+        while ended < len(ends) - 1 and (after := done + (ends[ended][0] - time) * rates[ended]) <= until:
+            time, done, ended = ends[ended][0], after, ended + 1
+        now = time + (until - done) / rates[ended]
+        while waiting and (waiting[0][0] < now or not ready):
+            _, n, block = heapq.heappop(waiting)
+            heapq.heappush(ready, ((block + 1) / weights[n], n, block))
+        _, n, block = heapq.heappop(ready)
+        yield n, block
+        if block + 1 < blocks[n]:
+            heapq.heappush(waiting, ((block + 1) / weights[n], n, block + 1))
+
+
+def schedule(sources: DataFrame) -> DataFrame:
+    """source_group, block and slot of every block, for one row per source: source_group, weight and number of blocks.
+
+    A single task makes the schedule, as each slot depends on the ones before.
+    It holds an entry per source and passes on a short row per block.
+    """
+    fields = StructType([sources.schema["source_group"]]).add("block", LongType()).add("slot", LongType())
+    types = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, weights, blocks = [], [], []
+        for batch in batches:
+            for whole, column in zip((names, weights, blocks), batch.columns, strict=True):
+                whole += column.to_pylist()
+        slot = 0
+        for part in batched(fair_slots(weights, blocks), 10_000):
+            columns = [names[n] for n, _ in part], [block for _, block in part], range(slot, slot := slot + len(part))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, types, strict=True)], schema=types)
+
+    ordered = sources.select("source_group", "weight", "blocks").repartition(1).sortWithinPartitions(F.desc("weight"), "source_group")
+    return ordered.mapInArrow(run, fields)
+
+
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7, block_chars: int = 65_536, key: str = "doc_id", source: str = "source", size: str = "size") -> DataFrame:
     """The rows with their place in the mixture: source_group, offset_, block and slot.
 
     Sorted by (slot, offset_) the rows are in mixed order. `size` names the
     column with a document's characters; each counts as one at least. `weights`
     gives relative shares by source; without them a source weighs its characters
-    to the power of `exponent`, which lifts small sources. Sources without a
-    weight, those after the largest MAX_SOURCES, and null share one place whose
-    weight is the smallest one given, or that of their joint size. Shares are
-    rounded to parts of `period`. Within a source, the order is by hash.
-    No row is dropped or repeated.
+    to the power of `exponent`, which lifts small sources. source_group is the
+    source; null is one, too, and with `weights` it also takes the sources that
+    have none, at the smallest weight given. Within a source, the order is by
+    hash. No row is dropped or repeated.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns]
     chars = F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1))
-    placed = docs.select(*kept, chars.alias("chars_"), F.xxhash64(key, size).alias("place_")).withColumn("slice_", F.pmod(F.col("place_"), F.lit(SLICES)).cast("int"))
-    sums = cut_lineage(placed.groupBy(F.col(source).alias("name"), "slice_").agg(F.sum("chars_").alias("chars")))
-    ranked = sums.where("name is not null").groupBy("name").agg(F.sum("chars").alias("chars"))
+    group, weight = F.col(source), F.pow(F.sum("chars"), F.lit(exponent))
     if weights is not None:
-        ranked = ranked.where(F.col("name").isin(*weights))
-    largest = {r["name"]: r["chars"] for r in ranked.orderBy(F.desc("chars"), "name").limit(MAX_SOURCES).collect()}
-    number = {name: n for n, name in enumerate(largest, 1)}  # 0: all others
-    others = (sums.where(F.col("name").isNull() | ~F.col("name").isin(*largest)) if largest else sums).agg(F.sum("chars")).first()[0] or 0
-    totals = {number[name]: n for name, n in largest.items()} | ({0: others} if others else {})
-    shares = {n: float(weights[name]) for name, n in number.items()} if weights is not None else {n: t**exponent for n, t in totals.items()}
-    shares.setdefault(0, min(shares.values(), default=1.0))
-    parts = {n: max(1, round(period * shares[n] / sum(shares[m] for m in totals))) for n in totals}
-    phases = schedule_phases(parts, {n: math.ceil(t / block_chars) for n, t in totals.items()})
-
-    spark = docs.sparkSession
-    # At most MAX_SOURCES + 1 rows.
-    names = F.broadcast(spark.createDataFrame([(name, n) for name, n in number.items()], "name_ string, number_ int"))
-    plan = F.broadcast(spark.createDataFrame(list(phases.items()), "source_group int, phases_ array<struct<first: bigint, end: bigint, start: bigint, period: int, each: int, slots: array<int>>>"))
-    group = F.coalesce("number_", F.lit(0)).alias("source_group")
-    before = sums.join(names, sums["name"] == F.col("name_"), "left").groupBy(group, "slice_").agg(F.sum("chars").alias("chars"))
-    so_far = Window.partitionBy("source_group").orderBy("slice_").rowsBetween(Window.unboundedPreceding, -1)
-    before = before.select("source_group", "slice_", F.coalesce(F.sum("chars").over(so_far), F.lit(0)).alias("before_"))
-    within = Window.partitionBy("source_group", "slice_").orderBy("place_", key, "chars_").rowsBetween(Window.unboundedPreceding, -1)
-    grouped = placed.join(names, placed[source] == F.col("name_"), "left").select(*kept, "chars_", "place_", "slice_", group)
-    offset = F.col("before_") + F.coalesce("within_", F.lit(0))
-    rows = grouped.withColumn("within_", F.sum("chars_").over(within)).join(before, ["source_group", "slice_"]).select(*kept, "source_group", offset.alias("offset_"), F.floor(offset / block_chars).alias("block"))
-    phase = F.filter("phases_", lambda p: (F.col("block") >= p["first"]) & (F.col("block") < p["end"]))[0]
-    rows = rows.join(plan, "source_group").select(*kept, "source_group", "offset_", "block", phase.alias("phase_"))
-    nth = F.col("block") - F.col("phase_.first")
-    slot = F.col("phase_.start") + F.floor(nth / F.col("phase_.each")) * F.col("phase_.period") + F.get("phase_.slots", (nth % F.col("phase_.each")).cast("int"))
-    return rows.select(*kept, "source_group", "offset_", "block", slot.cast("long").alias("slot"))
+        known = F.broadcast(docs.sparkSession.createDataFrame([(name, float(w)) for name, w in weights.items()], "name_ string, weight_ double"))
+        docs = docs.join(known, F.col(source) == F.col("name_"), "left")
+        group, weight = F.col("name_"), F.coalesce(F.first("weight_"), F.lit(float(min(weights.values(), default=1))))
+    # A struct is never null, so that rows without a source find each other.
+    place = F.struct(group.alias("source_group")).alias("group_")
+    placed = docs.select(*kept, *(["weight_"] if weights is not None else []), place, chars.alias("chars_"), F.xxhash64(key, size).alias("place_"))
+    placed = placed.withColumn("slice_", F.pmod(F.col("place_"), F.lit(SLICES)).cast("int"))
+    given = [F.first("weight_").alias("weight_")] if weights is not None else []
+    sums = cut_lineage(placed.groupBy("group_", "slice_").agg(F.sum("chars_").alias("chars"), *given))
+
+    totals = sums.groupBy("group_").agg(F.greatest(weight, F.lit(LEAST_WEIGHT)).alias("weight"), F.ceil(F.sum("chars") / block_chars).alias("blocks"))
+    slots = schedule(totals.select("group_.source_group", "weight", "blocks")).select(F.struct("source_group").alias("group_"), "block", "slot")
+    so_far = Window.partitionBy("group_").orderBy("slice_").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("group_", "slice_", "chars", F.coalesce(F.sum("chars").over(so_far), F.lit(0)).alias("before_"))
+    first, last = F.floor(F.col("before_") / block_chars), F.floor((F.col("before_") + F.col("chars") - 1) / block_chars)
+    # A source's slots grow with its blocks, so those of a slice are in the order of its blocks.
+    runs = before.select("group_", "slice_", "before_", F.explode(F.sequence(first, last)).alias("block")).join(slots, ["group_", "block"])
+    runs = runs.groupBy("group_", "slice_").agg(F.first("before_").alias("before_"), F.sort_array(F.collect_list("slot")).alias("slots_"))
+
+    within = Window.partitionBy("group_", "slice_").orderBy("place_", key, "chars_").rowsBetween(Window.unboundedPreceding, -1)
+    rows = placed.withColumn("within_", F.coalesce(F.sum("chars_").over(within), F.lit(0))).join(runs, ["group_", "slice_"])
+    rows = rows.withColumn("offset_", F.col("before_") + F.col("within_")).withColumn("block", F.floor(F.col("offset_") / block_chars))
+    slot = F.get("slots_", (F.col("block") - F.floor(F.col("before_") / block_chars)).cast("int"))
+    return rows.select(*kept, "group_.source_group", "offset_", "block", slot.alias("slot"))

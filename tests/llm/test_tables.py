@@ -68,23 +68,45 @@ def test_vector_search_equals_full_comparison(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected
 
 
+def assert_fair(taken, weights, blocks):
+    """At every slot each source is less than a block from its share, also after others have ended."""
+    assert Counter(taken) == Counter(blocks)
+    due, used = dict.fromkeys(blocks, 0.0), dict.fromkeys(blocks, 0)
+    for source in taken:
+        used[source] += 1
+        left = 1.0
+        while left > 1e-9:
+            active = {s: weights[s] for s in blocks if due[s] < blocks[s] - 1e-9}
+            step = min(left / sum(active.values()), *((blocks[s] - due[s]) / w for s, w in active.items()), float("inf"))
+            for s, w in active.items():
+                due[s] += step * w
+            left -= step * sum(active.values())
+        assert all(abs(used[s] - due[s]) < 1 for s in blocks)
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
     rng = random.Random(8)
     sizes = {"large": 600, "middle": 200, "small": 60, None: 20}
     docs = [(n, source, rng.randrange(0, 900)) for source, count in sizes.items() for n in range(count)]
     frame = spark.createDataFrame(docs, "doc_id long, source string, size long")
-    mixed = source_mixing.mix_sources(frame, {"large": 5, "middle": 3, "small": 2}, block_chars=2000, period=10).collect()
+    weights = {"large": 5, "middle": 3, "small": 2}
+    mixed = source_mixing.mix_sources(frame, weights, block_chars=2000).collect()
     assert Counter((r.doc_id, r.source, r["size"]) for r in mixed) == Counter(docs)
     assert source_mixing.mix_sources(frame.limit(0)).count() == 0
-    parts = {1: 5, 2: 3, 3: 2}
-    slots = source_mixing.fair_slots(parts)
-    assert sorted(s for each in slots.values() for s in each) == list(range(10))
-    for source, each in slots.items():
-        assert all(abs(sum(s < t for s in each) - t * parts[source] / 10) < 1 for t in range(11))
-    blocks = {1: 40, 2: 9, 3: 1}
-    taken = {s: [start + i // a * period + at[i % a] for first, end, start, period, a, at in phases for i in range(end - first)] for s, phases in source_mixing.schedule_phases(parts, blocks).items()}
-    assert {s: len(t) for s, t in taken.items()} == blocks
-    assert sorted(t for each in taken.values() for t in each) == list(range(50))
+    assert len({r.slot for r in mixed}) == len({(r.source, r.block) for r in mixed}) == len({(r.source, r.block, r.slot) for r in mixed})
+    even = source_mixing.mix_sources(frame.withColumn("size", F.lit(400)), weights, block_chars=2000).collect()
+    slots = {r.slot: r.source for r in even}
+    assert_fair([slots[n] for n in range(len(slots))], weights | {None: 2}, Counter(slots.values()))
+    for parts, blocks in (((5, 3, 2), (50, 30, 20)), ((5, 3, 2), (40, 9, 1)), ((0.9999, 0.0001), (29_997, 3)), (range(1, 40), [7] * 39)):
+        assert_fair([n for n, _ in source_mixing.fair_slots(parts, blocks)], parts, dict(enumerate(blocks)))
+
+
+def test_shares_that_no_period_fits_hold_for_long():
+    taken = [n for n, _ in source_mixing.fair_slots((1 / 3, 2 / 3), (150_000, 300_000))]
+    used = 0
+    for slot, source in enumerate(taken, 1):
+        used += source == 0
+        assert abs(used - slot / 3) < 1
 
 
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("block", "net", "/"), ("allow", "good.net", "/")]
