@@ -109,6 +109,17 @@ def test_shares_that_no_period_fits_hold_for_long():
         assert abs(used - slot / 3) < 1
 
 
+def test_each_of_many_sources_has_its_own_weight(spark):
+    weights = {f"site{n}.example": 1 + n % 3 for n in range(600)}
+    docs = [(n, source, 10) for source, weight in weights.items() for n in range(4 * weight)]
+    mixed = source_mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, source string, size long"), weights, block_chars=10).collect()
+    order = [r.source for r in sorted(mixed, key=lambda r: r.slot)]
+    assert len({r.slot for r in mixed}) == len(docs) == len(order)
+    for quarter in (1, 2, 3, 4):
+        used = Counter(order[: quarter * len(order) // 4])
+        assert all(abs(used[source] - quarter * weight) < 1 for source, weight in weights.items())
+
+
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("block", "net", "/"), ("allow", "good.net", "/")]
 
 
