@@ -31,22 +31,20 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 65_536, pass
     """One raw-text dictionary per language, the most frequent language first.
 
     The sample is bounded: for each of the `max_languages` most frequent
-    languages, the opening passages of the texts with the smallest hashes, as
-    many as fill `dictionary_bytes`. Equal passages count once. Rows without
-    text or language teach nothing; without others there are no languages.
+    languages, the opening passages with the smallest hashes of their letters,
+    as many as fill `dictionary_bytes`. Passages with equal letters count once,
+    however often they occur. Rows without text or language teach nothing;
+    without others there are no languages.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
     names = [r[0] for r in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()]
     wanted = 4 * dictionary_bytes // passage_chars + 16
-    # Each task keeps `wanted` passages of a language before anything is shuffled, however large the language is.
+    opening = rows.where(F.col(lang).isin(names)).select(lang, F.substring(text, 1, passage_chars).alias("passage"))
+    hashed = opening.withColumn("place", F.xxhash64(F.lower(F.regexp_replace("passage", r"\P{L}+", " "))))
+    # Only hashes are shuffled to choose; the passages follow for the chosen ones.
     first = Window.partitionBy(lang).orderBy("place")
-    sampled = (
-        rows.where(F.col(lang).isin(names))
-        .select(lang, F.xxhash64(text).alias("place"), F.substring(text, 1, passage_chars).alias("passage"))
-        .withColumn("n", F.row_number().over(first))
-        .where(F.col("n") <= wanted)
-        .collect()
-    )
+    chosen = hashed.select(lang, "place").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= wanted)
+    sampled = hashed.join(F.broadcast(chosen), [lang, "place"]).groupBy(lang, "n").agg(F.min("passage").alias("passage")).collect()
     passages: dict[str, dict[str, None]] = {name: {} for name in names}
     for row in sorted(sampled, key=lambda r: r.n):
         passages[row[lang]][letters_only(row.passage)] = None

@@ -8,6 +8,7 @@ import re
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shiftwatch.llm import language_id, license_scan, personal_data, sentence_pieces, token_counts
@@ -111,6 +112,17 @@ def test_languages_of_held_out_documents(spark):
     assert language_id.identify_language(rows(spark, ["text"]), {}).first().closest is None
 
 
+def test_a_text_repeated_often_leaves_room_for_others(spark):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(100)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    for place in (F.xxhash64("text"), F.xxhash64(F.concat(F.lit(" "), "text"))):
+        first = docs.orderBy(place).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+        for copies in (first.drop("copy"), first.select(F.concat("text", F.lit(" "), "copy").alias("text"), "lang")):
+            learnt = language_id.learn_dictionaries(docs.union(copies))["en"].decode()
+            assert all(t in learnt for t in texts)
+
+
 def brute_force_spans(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     kinds = (
