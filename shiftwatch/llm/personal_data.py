@@ -3,7 +3,8 @@
 The patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The model is a conditional random field over the tokens that hold a
 digit or @. Neighbours are linked, and so is each token to the previous one
-with the same letters and digits, however far apart. Messages pass along these
+with the same letters and digits, and to the previous one where the same seven
+digits end, however far apart and however grouped. Messages pass along these
 links until the labels agree, so a number that is plainly a phone number in one
 place is found where it is written without its prefix.
 
@@ -29,6 +30,8 @@ LABELS = ("other", *KINDS)
 ROUNDS = 10
 #: Distinct feature combinations that the factors are fitted to; the most frequent ones.
 FITTED_COMBINATIONS = 20_000
+#: Shorter tokens and numbers repeat by chance.
+LINKED_CHARS = 7
 
 _ANY = re.compile(r"[0-9@]")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
@@ -96,20 +99,33 @@ def tokens_of(text: str, found: list[Span]) -> Tokens:
     """Tokens in order; a token has the label of the find that it overlaps first."""
     out = Tokens([], [], [], [], [])
     order, last = sorted((start, end, kind + 1) for kind, start, end in found), {}
-    at = 0
+    at, ends, run = 0, {}, []
     for n, m in enumerate(_TOKEN.finditer(text)):
         while at < len(order) and order[at][1] <= m.start():
             at += 1
         out.labels.append(order[at][2] if at < len(order) and order[at][0] < m.end() else 0)
         if n and text[out.spans[-1][1] : m.start()].isspace():
             out.chain.append((n - 1, n))
+        else:
+            run = []
         out.spans.append(m.span())
         out.shapes.append(_shape(m[0]))
         same = "".join(filter(str.isalnum, m[0])).lower()
-        if len(same) >= 7:  # shorter ones repeat by chance
+        if len(same) >= LINKED_CHARS:
             if same in last:
                 out.skip.append((last[same], n))
             last[same] = n
+        # A number may go on over several tokens, but not past letters. `run` are those that hold its last digits.
+        digits = "" if any(map(str.isalpha, same)) else _NOT_DIGIT.sub("", same)
+        run = [*run, (n, digits)] if digits else []
+        while sum(len(d) for _, d in run[1:]) >= LINKED_CHARS:
+            run = run[1:]
+        end = "".join(d for _, d in run)[-LINKED_CHARS:]
+        if len(end) == LINKED_CHARS:
+            before = ends.get(end, n)
+            if before < run[0][0]:
+                out.skip += [(before, part) for part, _ in run if (before, part) not in out.skip[-1:]]
+            ends[end] = n
     return out
 
 
@@ -214,13 +230,13 @@ def learn_model(docs: DataFrame, steps: int = 200, text: str = "text") -> SkipCh
     columns = ["factor", "a", "b", "c", "label"]
     counted = map_rows(docs.select(text), "factor string, a string, b string, c string, label int, n bigint", start).groupBy(*columns).agg(F.sum("n").alias("n"))
     rows = counted.orderBy(F.col("factor") == "own", F.desc("n"), *columns).limit(FITTED_COMBINATIONS).collect()
-    pairs = {name: np.full((len(LABELS), len(LABELS)), 0.1) for name in ("chain", "skip")}
+    pairs = {name: np.zeros((len(LABELS), len(LABELS))) for name in ("chain", "skip")}
     for r in rows:
         if r.factor != "own":
             pairs[r.factor][int(r.a), r.label] += r.n
             pairs[r.factor][r.label, int(r.a)] += r.n
-    # How much more often two labels meet than by chance.
-    factors = {name: np.log(p * p.sum() / np.outer(p.sum(1), p.sum(0))) for name, p in pairs.items()}
+    # How much more often two labels meet than by chance; one more of each, so that unseen pairs say nothing.
+    factors = {name: np.log((p + 1) / (np.outer(p.sum(1), p.sum(0)) / max(p.sum(), 1) + 1)) for name, p in pairs.items()}
     own = [r for r in rows if r.factor == "own"]
     features = {f: n for n, f in enumerate(dict.fromkeys(f for r in own for f in enumerate((r.a, r.b, r.c))))}
     at = np.array([[features[f] for f in enumerate((r.a, r.b, r.c))] for r in own], np.int64).reshape(-1, 3)

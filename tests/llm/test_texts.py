@@ -157,6 +157,19 @@ def test_repeated_number_is_found_without_its_prefix(model):
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in more] == [("phone", "555-0271")]
 
 
+@pytest.mark.parametrize("again", ["377-555-0271", "3775550271", "377.555.0271", "(377)555-0271"])
+def test_repeated_number_is_found_in_another_grouping(spark, again):
+    # Made-up data; each text repeats its own, so that the model learns what repeated tokens have in common.
+    data = "+1 ({0}) 555-0{0} or person{0}@mail.example.com from 10.0.0.{0}, card 4111 1111 1111 1111, order 7000{0}, rooms {0} {0} {0}"
+    texts = [f"Call {data} today. Again: {data}.".format(100 + n) for n in range(60)]
+    learnt = personal_data.learn_model(rows(spark, texts))
+    assert learnt.skip.any()
+    for first in ("+1 (377) 555-0271", "+1 377 555 0271", "+13775550271"):
+        text = f"Call {first} today. Much later in the text: {again} is written, not order 7654321."
+        _, more = learnt.spans(text)
+        assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in more] == [("phone", again)]
+
+
 def test_redaction_keeps_rows_and_columns(spark, model):
     docs = rows(spark, [*ODD_TEXTS, "to a.b@mail.example.com!"])
     clean = personal_data.redact(docs, model)
