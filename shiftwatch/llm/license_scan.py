@@ -1,6 +1,7 @@
 """License notices in documents: phrases, and text blocks that contain a notice template.
 
-Templates are matched by an exact set-similarity join. A block (line) matches a
+Templates are matched by an exact set-similarity join. A block is a line, or two
+neighbouring lines of a paragraph, as notices may be wrapped. It matches a
 template if it holds at least `threshold` of the template's distinct words.
 Words are ordered from the corpus-wide rarest to the most frequent. Then a match
 must share a word within the first few of both sides (prefix filter), the block
@@ -88,6 +89,30 @@ class TemplateIndex:
         return {label for label in best if best.isdisjoint(self.wider[label])}
 
 
+def notices(text: bytes, index: TemplateIndex) -> tuple[list[tuple[int, str, float]], set[str]]:
+    """Line number, label and share of each template met, and the labels closest to their block.
+
+    Two lines count as one block for what neither holds alone: a further label,
+    or one that is closer than all labels of both. Its number is the first line's.
+    """
+    met, labels = [], set()
+    before, before_found = b"", {}
+    for n, line in enumerate(text.split(b"\n")):
+        found = index.matches(line)
+        met += [(n, label, share) for label, share in sorted(found.items())]
+        labels |= index.closest(found)
+        if before.strip() and line.strip():
+            alone = max((*before_found.values(), *found.values()), default=0.0)
+            both = index.matches(before + b" " + line)
+            new = {label for label in index.closest(both) if both[label] > alone or label not in before_found.keys() | found.keys()}
+            # A notice that is complete in its line isn't a longer one that goes on in the other.
+            new -= {longer for one in (before_found, found) for label, share in one.items() if share == 1 for longer in index.wider[label]}
+            met += [(n - 1, label, both[label]) for label in sorted(new)]
+            labels |= new
+        before, before_found = line, found
+    return sorted(met), labels
+
+
 def template_word_frequency(docs: DataFrame, templates: Mapping[str, str], text: str = "text") -> dict[bytes, int]:
     """Number of documents that hold each template word; as many values as the templates have words."""
     vocabulary = frozenset(w for t in templates for w in words_of(t.encode()))
@@ -115,9 +140,9 @@ def scan_licenses(
 
     Columns: key, n_words, n_base (places of phrases), first_word and last_word
     (smallest and largest start of a phrase in words from 0, else null),
-    base_labels (of phrases), labels (also of the closest templates of each line;
+    base_labels (of phrases), labels (also of the closest templates of each block;
     both distinct, sorted, comma-joined, empty without any), score (1 with a phrase, else the largest
-    share of a template's words in one line, 0 below the threshold) and
+    share of a template's words in one block, 0 below the threshold) and
     declarations (every template met: line number from 0, label, share). A null text is empty.
     Repeated rows each keep their row.
     """
@@ -140,10 +165,8 @@ def scan_licenses(
                     counted, at = at, spaced.find(phrase, at + 1)
             declared, every = [], set(labels)
             if not index.prefixes.keys().isdisjoint(words):
-                for n, line in enumerate(data.split(b"\n")):
-                    if found := index.matches(line):
-                        declared += [(n, label, share) for label, share in sorted(found.items())]
-                        every |= index.closest(found)
+                declared, closest = notices(data, index)
+                every |= closest
             score = 1.0 if places else max((share for *_, share in declared), default=0.0)
             first, last = (min(places), max(places)) if places else (None, None)
             return len(words), len(places), first, last, ",".join(sorted(labels)), ",".join(sorted(every)), score, [dict(zip(("line", "label", "share"), d, strict=True)) for d in declared]

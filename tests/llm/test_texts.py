@@ -101,6 +101,20 @@ def test_every_kind_of_license_line_has_its_label(spark):
     assert [r.labels for r in found] == list(labels.values())
 
 
+def test_notices_wrapped_over_two_lines(spark):
+    labels = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": "mpl-2.0",
+        "All rights reserved. Subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "all-rights-reserved,mpl-2.0",
+        "Licensed under the Apache\nLicense, Version 2.0": "apache,apache-2.0",
+        "Subject to the terms of the Mozilla Public\n\nLicense, v. 2.0.": "",
+        "Licensed under the GNU General Public License, version 3\nand 2 more": "gpl,gpl-3.0",
+        "Licensed under CC BY 4.0\nsa nc": "cc-by,cc-by-4.0",
+    }
+    found = license_scan.scan_licenses(rows(spark, list(labels))).collect()
+    assert [r.labels for r in found] == list(labels.values())
+    assert [(d.line, d.label, d.share) for d in found[0].declarations] == [(0, "mpl-2.0", 1.0)]
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     learnt = language_id.learn_dictionaries(docs.where("doc_id % 5 != 0"))
