@@ -16,7 +16,7 @@ from shiftwatch.session import new_folder
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that meet every quality rule."""
-    judged = quality_rules.apply_rules(docs.select("text", F.struct("*").alias("doc")), keep=("doc",))
+    judged = quality_rules.apply_rules(docs.select("text", "lang", F.struct("*").alias("doc")), keep=("doc",), lang="lang")
     return judged.where("kept").select("doc.*")
 
 

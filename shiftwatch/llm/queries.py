@@ -95,5 +95,5 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
-    judged = quality_rules.apply_rules(_table(spark, folder, "documents"))
+    judged = quality_rules.apply_rules(_table(spark, folder, "documents"), lang="lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")

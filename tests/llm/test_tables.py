@@ -163,6 +163,17 @@ def test_quality_measures_equal_plain_counts(spark):
     assert quality_rules.apply_rules(spark.createDataFrame([(1, prose)], "doc_id long, text string")).where("kept").count() == 1
 
 
+def test_stop_words_judge_only_texts_in_their_languages(spark):
+    russian = "Утром старый рыбак вышел из дома и медленно пошёл вдоль реки к мосту. На берегу его ждали дети, которые хотели увидеть новую лодку под названием Star."
+    greek = "Το πρωί ο γέρος ψαράς βγήκε από το σπίτι και περπάτησε αργά δίπλα στο ποτάμι. Στην όχθη τον περίμεναν τα παιδιά που ήθελαν να δουν τη νέα βάρκα."
+    arabic = "خرج الصياد العجوز من البيت في الصباح ومشى ببطء على طول النهر نحو الجسر القديم حيث كان الأطفال ينتظرون رؤية القارب الجديد الذي بناه مع أخيه خلال الشتاء"
+    finnish = "Aamulla vanha kalastaja lähti kotoa ja käveli hitaasti joen vartta kohti siltaa. Rannalla odottivat lapset, jotka halusivat nähdä uuden veneen ennen kuin se laskettiin vesille."
+    listed = "river stone garden letter winter morning paper window story house lamp bridge cloud table forest island bottle candle mirror pocket ladder"
+    docs = [(1, russian, None), (2, greek, None), (3, arabic, "ar"), (4, finnish, "fi"), (5, listed, "en"), (6, listed, None)]
+    found = quality_rules.apply_rules(spark.createDataFrame(docs, "doc_id long, text string, lang string"), lang="lang").collect()
+    assert {r.doc_id: r.failed_rules for r in found} == {1: [], 2: [], 3: [], 4: [], 5: ["few_stop_words"], 6: ["few_stop_words"]}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rng = random.Random(10)
     words = "the of and to in a is that it for house river stone garden letter winter morning paper window story".split()
