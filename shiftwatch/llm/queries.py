@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.llm import language_id, license_scan, personal_data, quality_rules, sentence_pieces, simhash, source_mixing, token_counts, url_filter, vector_search
+from shiftwatch.llm import language_id, license_scan, personal_data, quality_rules, sentence_pieces, simhash, source_mixing, token_counts, token_files, url_filter, vector_search
+from shiftwatch.session import new_folder
 
 #: A model's context in tokens.
 TOKEN_BUDGET = 1_024
+#: The id that ends each stored document.
+END_OF_DOCUMENT = 1
 #: Verdict, host and path of each rule.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -97,3 +100,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     judged = quality_rules.apply_rules(_table(spark, folder, "documents"), lang="lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids, and read them back: where each starts, how many there are, and their checksum."""
+    path = new_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, token_counts.default_tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -12,7 +12,7 @@ PAGES = "page_id long, url string, html string, rule string"
 EMBEDDINGS = "vec_id long, embedding array<float>, score string"
 ON_DOCUMENTS = (
     *(queries.token_budgets, queries.license_scans, queries.mixed_sources, queries.near_duplicates, queries.languages),
-    *(queries.personal_spans, queries.encoded_pieces, queries.quality_verdicts),
+    *(queries.personal_spans, queries.encoded_pieces, queries.quality_verdicts, queries.stored_tokens),
 )
 
 
