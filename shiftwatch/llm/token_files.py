@@ -16,6 +16,7 @@ import functools
 import json
 import math
 import re
+from array import array
 from collections.abc import Callable, Collection, Iterator
 from itertools import accumulate
 from typing import Any
@@ -44,65 +45,63 @@ BLOCK_SCHEMA = (
     "symbols binary, rules binary, lengths binary, first_rule bigint"
 )
 BLOCK_COLUMNS = [column.split()[0] for column in BLOCK_SCHEMA.split(", ")]
-#: Words and pieces of words whose ids a worker remembers.
-WORDS_KEPT = 500_000
+#: Pieces of text whose ids a worker remembers.
+PIECES_KEPT = 1_000_000
 
-#: The split of vocabularies that drop white space, and the words for which it is plain:
-#: ASCII without apostrophes and "<", and the letters from À to ÿ.
+#: The split of vocabularies that drop white space, and the steps before it: composed, single blanks, lower case.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PLAIN_WORD = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+")
-PLAIN_PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-#: The steps before that split: composed, single blanks, lower case.
 WORD_STEPS = ["NFC", "Replace", "Lowercase"]
+#: The same split for lower-case text of printable ASCII and the letters from À to ÿ, and such text.
+PLAIN_SPLIT = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\sa-zß-öø-ÿ0-9]+")
+PLAIN_TEXT = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+#: What special tokens begin with.
+SPECIAL = "<|"
 
 
-class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once where white space parts words."""
+class PieceEncoder:
+    """Encodes texts with the tokenizers library, each distinct piece once where white space parts pieces."""
 
     def __init__(self, tokenizer_json: str):
         described = json.loads(tokenizer_json)
         steps = [n["type"] for n in (described.get("normalizer") or {}).get("normalizers", [])]
         splits = [p.get("pattern", {}).get("Regex") for p in (described.get("pre_tokenizer") or {}).get("pretokenizers", [])]
-        self.by_word = steps == WORD_STEPS and splits == [WORD_SPLIT, None]
+        special = all(t["content"].startswith(SPECIAL) for t in described.get("added_tokens", []))
+        self.by_piece = steps == WORD_STEPS and splits == [WORD_SPLIT, None] and special
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.letters = _byte_letters()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers, without added special tokens."""
-        if not self.by_word:
+        if not self.by_piece:
             return self._by_library([t.decode() for t in texts])
-        if len(self.words) + len(self.pieces) > WORDS_KEPT:
-            self.words, self.pieces = {}, {}
-        split = [t.split() for t in texts]
+        split = [self._split(t.decode()) or [p for word in t.split() for p in self._split(word.decode()) or [word.decode()]] for t in texts]
+        if len(self.pieces) > PIECES_KEPT:
+            self.pieces = {}
         others = []
-        for word in {w for ws in split for w in ws} - self.words.keys():
-            text = word.decode()
-            if PLAIN_WORD.fullmatch(text):
-                self.words[word] = b"".join(map(self._piece, PLAIN_PIECE.findall(text.lower())))
+        for piece in set().union(*split) - self.pieces.keys():
+            if SPECIAL not in piece and PLAIN_TEXT.fullmatch(piece):
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
             else:
-                others.append(word)
-        self.words.update(zip(others, self._by_library([w.decode() for w in others]), strict=True))
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in split]
+                others.append(piece)
+        self.pieces.update(zip(others, self._by_library(others), strict=True))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
-    def _by_library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _split(self, text: str) -> list[str]:
+        """The pieces of plain text; none of other text."""
+        return PLAIN_SPLIT.findall(text.lower()) if PLAIN_TEXT.fullmatch(text) and SPECIAL not in text else []
 
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            found = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-        return found
+    def _by_library(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The same encoder for all tasks of a worker, so that they share the words it knows."""
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The same encoder for all tasks of a worker, so that they share the pieces it knows."""
+    return PieceEncoder(tokenizer_json)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -172,9 +171,23 @@ class Block:
         self.symbols, self.first_rule = np.frombuffer(symbols, "<u4"), first_rule
         self.rules = np.frombuffer(rules, "<u4").reshape(-1, 2)
         size, longer = np.ones(len(self.symbols), np.int64), self.symbols >= first_rule
-        size[longer] = np.frombuffer(lengths, "<u8")[self.symbols[longer] - first_rule]
+        self.lengths = np.frombuffer(lengths, "<u8").astype(np.int64)
+        size[longer] = self.lengths[self.symbols[longer] - first_rule]
         self.ends = np.cumsum(size)
 
+    def all_ids(self) -> np.ndarray:
+        """All ids of the block. Each rule is expanded once, not at every place."""
+        expanded = expand(np.arange(self.first_rule, self.first_rule + len(self.rules), dtype=np.uint32), self.rules, self.first_rule)
+        size = np.diff(self.ends, prepend=0)
+        ids = np.repeat(self.symbols, size)
+        longer = np.flatnonzero(size > 1)
+        rule_ends = np.cumsum(self.lengths)
+        rule = self.symbols[longer] - self.first_rule
+        shift = np.repeat(rule_ends[rule] - self.lengths[rule] - self.ends[longer] + size[longer], size[longer])
+        at = np.flatnonzero(ids >= self.first_rule)
+        ids[at] = expanded[at + shift]
+        return ids
+
     def ids(self, start: int, end: int) -> np.ndarray:
         """The block's ids from place start up to, without, place end."""
         first, last = np.searchsorted(self.ends, [start, end - 1], side="right")
@@ -266,9 +279,10 @@ def read_token_files(spark: SparkSession, path: str, only: Collection[Any] | Non
                     before, keys, ends, *stored = (c[at].as_py() for c in batch.columns)
                     block = Block(*stored)
                     begins = [0, *ends[:-1]]
+                    whole = block.all_ids() if wanted is None else None
                     places = [n for n, k in enumerate(keys) if wanted is None or k in wanted]
                     for some in (places[n : n + ROWS_AT_ONCE] for n in range(0, len(places), ROWS_AT_ONCE)):
-                        ids = [block.ids(begins[n], ends[n]).tobytes() for n in some]
+                        ids = [(block.ids(begins[n], ends[n]) if whole is None else whole[begins[n] : ends[n]]).tobytes() for n in some]
                         yield {key: [keys[n] for n in some], "start": [before + begins[n] for n in some], "ids": ids}
 
         return convert

@@ -123,6 +123,7 @@ def test_compressed_ids_come_back_whole_and_in_parts(monkeypatch):
         symbols, rules, lengths, first = token_files.compress(ids.astype(np.uint32))
         block = token_files.Block(symbols.tobytes(), rules.tobytes(), lengths.tobytes(), first)
         assert token_files.expand(symbols, rules, first).tolist() == ids.tolist()
+        assert block.all_ids().tolist() == ids.tolist()
         for start, end in rng.integers(0, len(ids) + 1, (20, 2)):
             if start < end:
                 assert block.ids(start, end).tolist() == ids[start:end].tolist()
