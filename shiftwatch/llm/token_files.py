@@ -45,8 +45,8 @@ BLOCK_SCHEMA = (
     "symbols binary, rules binary, lengths binary, first_rule bigint"
 )
 BLOCK_COLUMNS = [column.split()[0] for column in BLOCK_SCHEMA.split(", ")]
-#: Pieces of text whose ids a worker remembers.
-PIECES_KEPT = 1_000_000
+#: Words whose ids a worker remembers.
+WORDS_KEPT = 1_000_000
 
 #: The split of vocabularies that drop white space, and the steps before it: composed, single blanks, lower case.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -58,50 +58,55 @@ PLAIN_TEXT = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
 SPECIAL = "<|"
 
 
-class PieceEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece once where white space parts pieces."""
+class WordEncoder(dict):
+    """Encodes texts with the tokenizers library, each distinct word once where white space parts words.
+
+    As a dictionary it holds the ids of words, little-endian 32-bit integers.
+    """
 
     def __init__(self, tokenizer_json: str):
         described = json.loads(tokenizer_json)
         steps = [n["type"] for n in (described.get("normalizer") or {}).get("normalizers", [])]
         splits = [p.get("pattern", {}).get("Regex") for p in (described.get("pre_tokenizer") or {}).get("pretokenizers", [])]
         special = all(t["content"].startswith(SPECIAL) for t in described.get("added_tokens", []))
-        self.by_piece = steps == WORD_STEPS and splits == [WORD_SPLIT, None] and special
+        self.by_word = steps == WORD_STEPS and splits == [WORD_SPLIT, None] and special
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.pieces: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers, without added special tokens."""
-        if not self.by_piece:
-            return self._by_library([t.decode() for t in texts])
-        split = [self._split(t.decode()) or [p for word in t.split() for p in self._split(word.decode()) or [word.decode()]] for t in texts]
-        if len(self.pieces) > PIECES_KEPT:
-            self.pieces = {}
-        others = []
-        for piece in set().union(*split) - self.pieces.keys():
-            if SPECIAL not in piece and PLAIN_TEXT.fullmatch(piece):
-                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-                self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
-            else:
-                others.append(piece)
-        self.pieces.update(zip(others, self._by_library(others), strict=True))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
-
-    def _split(self, text: str) -> list[str]:
-        """The pieces of plain text; none of other text."""
-        return PLAIN_SPLIT.findall(text.lower()) if PLAIN_TEXT.fullmatch(text) and SPECIAL not in text else []
-
-    def _by_library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: bytes) -> bytes:
+        """A text's ids, without added special tokens."""
+        if not self.by_word:
+            return self._by_library(text.decode())
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        words = text.decode()
+        if PLAIN_TEXT.fullmatch(words) and SPECIAL not in words:
+            return b"".join(map(self.__getitem__, words.lower().split()))
+        return b"".join(self[w.decode()] for w in text.split())
+
+    def __missing__(self, word: str) -> bytes:
+        if SPECIAL in word or not PLAIN_TEXT.fullmatch(word):
+            ids = self._by_library(word)
+        elif len(pieces := PLAIN_SPLIT.findall(word.lower())) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            piece = pieces[0]
+            letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        self[word] = ids
+        return ids
+
+    def _by_library(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """The same encoder for all tasks of a worker, so that they share the pieces it knows."""
-    return PieceEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The same encoder for all tasks of a worker, so that they share the words it knows."""
+    return WordEncoder(tokenizer_json)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -239,7 +244,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
                 some_keys, texts, shards_of = (c.to_pylist() for c in batch.columns)
                 shard = shards_of[0]
-                for k, ids in zip(some_keys, encoder.encode(texts), strict=True):
+                for k, ids in zip(some_keys, map(encoder.encode, texts), strict=True):
                     keys.append(k)
                     parts.append(ids + end)
                     size += len(parts[-1]) // 4
