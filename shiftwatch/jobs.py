@@ -10,7 +10,7 @@ session's shared folder (``session.shared_folder``).
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from shiftwatch.operators import polls as polls_ops
 from shiftwatch.operators import schedule as schedule_ops
 from shiftwatch.operators import zones as zones_ops
 from shiftwatch.operators.localize import localized_polls as _localized_polls
-from shiftwatch.plans import backfill, feed, history, report, report_views
+from shiftwatch.plans import backfill, change_points, compaction, feed, history, opening_hours, outages, ranges, report, report_views, restatements
 from shiftwatch.session import new_folder
-from shiftwatch.sources import report_store
+from shiftwatch.sources import daily_stores, report_store
 from shiftwatch.sources.tables import load_store_tables, read_hours, read_polls, read_zones
 
 # Local range of the stand-alone range jobs: the week of 2024-03-04, which
@@ -34,6 +34,20 @@ HOUR_RANGE_START = datetime(2024, 3, 8, 12)
 HOUR_RANGE_END = datetime(2024, 3, 8, 13)
 # Default anchor of the as-of report.
 AS_OF_ANCHOR = datetime(2024, 3, 10, 12)
+# Ranges of the job that takes many: a week, its last two days and an hour.
+KIND_RANGES = (
+    ("week", RANGE_START, RANGE_END),
+    ("day", datetime(2024, 3, 9), datetime(2024, 3, 10)),
+    ("day", datetime(2024, 3, 10), RANGE_END),
+    ("hour", HOUR_RANGE_START, HOUR_RANGE_END),
+)
+# The published report that is compared with later knowledge: its anchor, and the same instant in UTC.
+PUBLISHED_ANCHOR = datetime(2024, 3, 12)
+PUBLISHED_AT = datetime(2024, 3, 12, 5)
+# Dates of the autumn's polls, whose ranges are all counted.
+AUTUMN = (date(2024, 9, 9), date(2024, 11, 6))
+# First local date whose polls are all kept when the history is compacted.
+COMPACT_BEFORE = date(2024, 3, 13)
 
 
 # --- report -----------------------------------------------------------------
@@ -82,6 +96,14 @@ def range_uptime_hour(spark: SparkSession, base: str) -> DataFrame:
     return report.range_uptime(load_store_tables(spark, base), HOUR_RANGE_START, HOUR_RANGE_END, DOCUMENTED, capped=True)
 
 
+def range_uptime_by_kind(spark: SparkSession, base: str) -> DataFrame:
+    return ranges.range_uptime_by_kind(load_store_tables(spark, base), KIND_RANGES)
+
+
+def report_restatements(spark: SparkSession, base: str) -> DataFrame:
+    return restatements.report_restatements(load_store_tables(spark, base), PUBLISHED_ANCHOR, PUBLISHED_AT)
+
+
 def report_preset_diff(spark: SparkSession, base: str) -> DataFrame:
     return report_views.report_preset_diff(load_store_tables(spark, base))
 
@@ -150,6 +172,24 @@ def hourly_uptime_series(spark: SparkSession, base: str) -> DataFrame:
     return history.hourly_uptime_series(load_store_tables(spark, base))
 
 
+def store_uptime_sla_history(spark: SparkSession, base: str) -> DataFrame:
+    """Weeks below target in the autumn's polls."""
+    return history.store_uptime_sla_history(load_store_tables(spark, base, "store_polls_autumn"))
+
+
+def uptime_change_points(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of steady uptime in the autumn's polls."""
+    return change_points.uptime_change_points(load_store_tables(spark, base, "store_polls_autumn"))
+
+
+def uptime_evidence(spark: SparkSession, base: str) -> DataFrame:
+    return history.uptime_evidence(load_store_tables(spark, base))
+
+
+def shared_outage_minutes(spark: SparkSession, base: str) -> DataFrame:
+    return outages.shared_outage_minutes(load_store_tables(spark, base))
+
+
 def uptime_trend_by_store(spark: SparkSession, base: str) -> DataFrame:
     return history.uptime_trend_by_store(load_store_tables(spark, base))
 
@@ -176,6 +216,10 @@ def orphan_store_metadata(spark: SparkSession, base: str) -> DataFrame:
 
 # --- schedules ---------------------------------------------------------------
 
+def inferred_opening_hours(spark: SparkSession, base: str) -> DataFrame:
+    return opening_hours.inferred_opening_hours(load_store_tables(spark, base))
+
+
 def store_schedule_summary(spark: SparkSession, base: str) -> DataFrame:
     return schedule_ops.store_schedule_summary(read_hours(spark, base))
 
@@ -207,6 +251,11 @@ def dedupe_polls(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
+def compact_poll_history(spark: SparkSession, base: str) -> DataFrame:
+    """The compacted history, written as a table of its own."""
+    return _written(compaction.compact_poll_history(load_store_tables(spark, base), COMPACT_BEFORE), "compact-polls")
+
+
 def validate_polls(spark: SparkSession, base: str) -> DataFrame:
     return _written(polls_ops.validate_polls(read_polls(spark, base)), "rejected-polls")
 
@@ -241,6 +290,10 @@ def fleet_availability_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return feed.fleet_availability_by_hour(read_polls(spark, base))
 
 
+def peak_concurrent_outages(spark: SparkSession, base: str) -> DataFrame:
+    return outages.peak_concurrent_outages(read_polls(spark, base))
+
+
 def poll_gap_stats(spark: SparkSession, base: str) -> DataFrame:
     return feed.poll_gap_stats(read_polls(spark, base))
 
@@ -269,6 +322,14 @@ def approx_distinct_stores_per_day(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_distinct_stores_per_day(read_polls(spark, base))
 
 
+def distinct_stores_any_range(spark: SparkSession, base: str) -> DataFrame:
+    """Polls and different stores in every range of the autumn's dates, from stored daily summaries."""
+    root = new_folder(spark, "daily-stores")
+    daily_stores.summarise_dates(read_polls(spark, base, "store_polls_autumn"), root)
+    dates = [AUTUMN[0] + timedelta(days=n) for n in range((AUTUMN[1] - AUTUMN[0]).days + 1)]
+    return daily_stores.distinct_stores(spark, root, [(first, last) for first in dates for last in dates if first <= last])
+
+
 def approx_late_arrival_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_late_arrival_quantiles(read_polls(spark, base))
 

@@ -120,6 +120,40 @@ def observed_shift_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US, ex
     )
 
 
+def hour_summaries(matched: DataFrame, slice_us: int = SHIFT_SLICE_US) -> DataFrame:
+    """Per shift and local clock hour with polls: their number, the first and last of them, and the active time between these.
+
+    The summaries of a shift's hours add up to its totals (``totals_of_summaries``).
+    """
+    if HOUR_US % slice_us:
+        raise ValueError("slice_us must divide one hour")
+    keys, hour = list(SHIFT_KEY), F.floor(F.col("_first_t") / HOUR_US).cast("int")
+    slices = _slice_summaries(matched, slice_us, keys).withColumn("hour", hour)
+    same_hour = F.floor(F.col("_next_first") / HOUR_US) == F.col("hour")
+    closing = F.when(same_hour & (F.col("_last_act") == 1), F.col("_next_first") - F.col("_last_t")).otherwise(0)
+    status = lambda act: F.when(act == 1, F.lit("active")).otherwise(F.lit("inactive"))
+    return slices.groupBy(*keys, "hour").agg(
+        F.sum("_n").alias("polls"),
+        F.min("_first_t").alias("first_us"), status(F.min_by("_first_act", "_first_t")).alias("first_status"),
+        F.max("_last_t").alias("last_us"), status(F.max_by("_last_act", "_last_t")).alias("last_status"),
+        F.sum(F.col("_inner_up") + closing).cast("long").alias("active_us"),
+    )
+
+
+def totals_of_summaries(summaries: DataFrame) -> DataFrame:
+    """Polls, uptime and downtime of each shift from its ``hour_summaries`` alone."""
+    order = Window.partitionBy(*SHIFT_KEY).orderBy("hour")  # 24 rows at most
+    until = F.coalesce(F.lead("first_us").over(order), F.col("shift_end_us"))
+    rows = summaries.withColumn("_after", until - F.col("last_us")).withColumn("_opens", F.lag("hour").over(order).isNull())
+    up = (
+        F.col("active_us")
+        + F.when(F.col("last_status") == "active", F.col("_after")).otherwise(0)
+        + F.when(F.col("_opens") & (F.col("first_status") == "active"), F.col("first_us") - F.col("shift_start_us")).otherwise(0)
+    )
+    totals = rows.groupBy(*SHIFT_KEY).agg(F.sum("polls").alias("polls"), F.sum(up).alias("uptime_us"))
+    return totals.withColumn("downtime_us", F.col("shift_end_us") - F.col("shift_start_us") - F.col("uptime_us"))
+
+
 def hourly_totals(matched: DataFrame, slice_us: int = SHIFT_SLICE_US) -> DataFrame:
     """Per (store_id, local_date, clock hour): active and inactive segment time clipped to the hour.
 

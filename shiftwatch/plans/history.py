@@ -18,6 +18,7 @@ from shiftwatch.operators.matching import SHIFT_KEY, match_shifts
 from shiftwatch.operators.polls import dedupe_polls, valid_polls
 from shiftwatch.operators.schedule import weekly_intervals
 from shiftwatch.operators.segments import SEGMENT_COLUMNS, hourly_totals, observed_shift_totals, status_segments
+from shiftwatch.operators.sequence import ordered_neighbours
 from shiftwatch.operators.zones import store_zone_names
 from shiftwatch.sources.tables import StoreTables
 
@@ -82,6 +83,41 @@ def hourly_uptime_series(tables: StoreTables, options: ReportOptions = DOCUMENTE
     return hourly_totals(matched_polls(tables, options, distinct_intervals=False), options.slice_us)
 
 
+def store_uptime_sla_history(tables: StoreTables, target: float = 0.95, options: ReportOptions = DOCUMENTED) -> DataFrame:
+    """Per store and measured week: whether uptime missed ``target``, and the share of weeks so far that did.
+
+    The window spans one store's weeks. A later week never changes an earlier row.
+    """
+    total = F.col("uptime_us") + F.col("downtime_us")
+    weeks = weekly_uptime_by_store(tables, options).where(total > 0).withColumn("ratio", F.col("uptime_us") / total)
+    so_far = Window.partitionBy("store_id").orderBy("week_start")
+    below = F.col("ratio") < target
+    return weeks.select(
+        "store_id", "week_start", "ratio", below.alias("below_target"),
+        F.count(F.lit(1)).over(so_far).alias("weeks"), F.count_if(below).over(so_far).alias("weeks_below"),
+    ).withColumn("share_below", F.col("weeks_below") / F.col("weeks"))
+
+
+def uptime_evidence(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
+    """Per store and local date: opening time that polls prove up or down, and time that is only assumed.
+
+    Time between two polls is proven when both say the same. Between polls that
+    differ, before a shift's first poll and after its last it is assumed.
+    """
+    matched = matched_polls(tables, options, distinct_intervals=False).select(*SHIFT_KEY, "poll_id", "status", "local_time_us")
+    seq = ordered_neighbours(
+        matched, keys=SHIFT_KEY, order=["local_time_us", "poll_id"], slice_col=F.floor(F.col("local_time_us") / options.slice_us),
+        payload=["local_time_us", "status"], prev=False, next=True, dedupe_on=["poll_id"],
+    )
+    stretch = F.when(F.col("status") == F.col("next_status"), F.col("next_local_time_us") - F.col("local_time_us"))
+    proven = lambda status: F.coalesce(F.sum(F.when(F.col("status") == status, stretch)), F.lit(0))
+    shifts = seq.groupBy(*SHIFT_KEY).agg(proven("active").alias("up"), proven("inactive").alias("down"))
+    length = F.col("shift_end_us") - F.col("shift_start_us")
+    return shifts.groupBy("store_id", "local_date").agg(
+        F.sum("up").alias("proven_up_us"), F.sum("down").alias("proven_down_us"), F.sum(length - F.col("up") - F.col("down")).alias("assumed_us")
+    )
+
+
 def uptime_trend_by_store(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> DataFrame:
     """Daily uptime ratio per store with the mean ratio of its trailing seven local dates.
 

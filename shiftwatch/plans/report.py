@@ -14,6 +14,7 @@ partitions outside the ranges.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -38,7 +39,8 @@ REPORT_SCHEMA = (
     "downtime_last_hour long, downtime_last_day long, downtime_last_week long"
 )
 ANCHOR_SCHEMA = "kind string, anchor timestamp_ntz, range_start timestamp_ntz, range_end timestamp_ntz"
-_MARGIN = timedelta(microseconds=MAX_ZONE_OFFSET_US)
+#: No zone is this far from UTC.
+ZONE_MARGIN = timedelta(microseconds=MAX_ZONE_OFFSET_US)
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,8 @@ def restrict_to_local_range(polls: DataFrame, start: datetime, end: datetime) ->
     two days away from UTC) and, unlike it, can be pushed into the scan.
     """
     return polls.where(
-        (F.col("timestamp_utc") >= F.lit(start - _MARGIN))
-        & (F.col("timestamp_utc") < F.lit(end + _MARGIN))
+        (F.col("timestamp_utc") >= F.lit(start - ZONE_MARGIN))
+        & (F.col("timestamp_utc") < F.lit(end + ZONE_MARGIN))
         & (F.col("local_ts") >= F.lit(start))
         & (F.col("local_ts") < F.lit(end))
     )
@@ -88,7 +90,7 @@ def find_anchor(tables: StoreTables, options: ReportOptions = DOCUMENTED) -> dat
     if latest_utc is None:
         return None
     near = localize(
-        valid.where(F.col("timestamp_utc") >= F.lit(latest_utc - 2 * _MARGIN)),
+        valid.where(F.col("timestamp_utc") >= F.lit(latest_utc - 2 * ZONE_MARGIN)),
         store_profile(tables.zones, tables.hours),
         options,
     )
@@ -157,9 +159,17 @@ def uptime_report_for(
         return _empty_report(tables)
     report_id = report_id or str(uuid.uuid4())
     r = report_ranges(anchor, options)
-    lo = min(r.week[0], r.hour[0])
-    hi = max(r.week[1], r.hour[1])
-    polls = restrict_to_local_range(localized_valid_polls(tables, options), lo, hi)
+    polls = polls_of_report(localized_valid_polls(tables, options), r)
+    return report_figures(polls, tables.hours, r, options).select(F.lit(report_id).alias("report_id"), *REPORT_COLUMNS[1:])
+
+
+def polls_of_report(localized: DataFrame, r: ReportRanges) -> DataFrame:
+    """The polls that fall in any of a report's ranges, or between them."""
+    return restrict_to_local_range(localized, min(r.week[0], r.hour[0]), max(r.week[1], r.hour[1]))
+
+
+def report_figures(polls: DataFrame, hours: DataFrame, r: ReportRanges, options: ReportOptions = DOCUMENTED, keys: Sequence[str] = ()) -> DataFrame:
+    """The six figures of every store from ``polls_of_report``, apart for each value of ``keys``."""
     ts = F.col("local_ts")
     in_week = (ts >= F.lit(r.week[0])) & (ts < F.lit(r.week[1]))
     in_hour = (ts >= F.lit(r.hour[0])) & (ts < F.lit(r.hour[1]))
@@ -167,7 +177,8 @@ def uptime_report_for(
         "range_kind",
         F.explode(F.array_compact(F.array(F.when(in_week, F.lit("week")), F.when(in_hour, F.lit("hour"))))),
     )
-    totals = observed_shift_totals(match_shifts(tagged, tables.hours, options, distinct_intervals=False), options.slice_us, ["range_kind"])
+    matched = match_shifts(tagged, hours, options, distinct_intervals=False)
+    totals = observed_shift_totals(matched, options.slice_us, [*keys, "range_kind"])
 
     is_week = F.col("range_kind") == "week"
     is_day = is_week & (F.col("local_date") == F.lit(r.day[0].date()))
@@ -181,14 +192,14 @@ def uptime_report_for(
         s = F.least(s, cap) if capped else s
         return F.when(F.count(F.when(cond, F.lit(1))) > 0, s)
 
-    return totals.groupBy("store_id").agg(
+    return totals.groupBy(*keys, "store_id").agg(
         total(is_hour, up_h, True).alias("uptime_last_hour"),
         total(is_day, F.col("uptime_us")).alias("uptime_last_day"),
         total(is_week, F.col("uptime_us")).alias("uptime_last_week"),
         total(is_hour, down_h, True).alias("downtime_last_hour"),
         total(is_day, F.col("downtime_us")).alias("downtime_last_day"),
         total(is_week, F.col("downtime_us")).alias("downtime_last_week"),
-    ).select(F.lit(report_id).alias("report_id"), *REPORT_COLUMNS[1:])
+    )
 
 
 def uptime_report(tables: StoreTables, options: ReportOptions = DOCUMENTED, report_id: str | None = None) -> DataFrame:

@@ -17,7 +17,11 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """The DuckDB statement for plan ``name`` with the shared definitions filled in."""
-    text = _read(f"{name}.sql")
+    return filled(_read(f"{name}.sql"))
+
+
+def filled(text: str) -> str:
+    """A statement with the shared definitions it asks for."""
     for key, part in (("{shared}", "_shared_ctes.sql"), ("{report}", "_report_ctes.sql")):
         body = "\n".join(line for line in _read(part).splitlines() if not line.startswith("--"))
         text = text.replace(key, body)

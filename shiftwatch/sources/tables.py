@@ -46,8 +46,8 @@ def _typed(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_polls(spark: SparkSession, base: str) -> DataFrame:
-    return _typed(read_table(spark, base, "store_polls"), POLLS_SCHEMA)
+def read_polls(spark: SparkSession, base: str, name: str = "store_polls") -> DataFrame:
+    return _typed(read_table(spark, base, name), POLLS_SCHEMA)
 
 
 def read_zones(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +58,6 @@ def read_hours(spark: SparkSession, base: str) -> DataFrame:
     return _typed(read_table(spark, base, "store_hours"), HOURS_SCHEMA)
 
 
-def load_store_tables(spark: SparkSession, base: str) -> StoreTables:
-    """The three store tables under ``base``."""
-    return StoreTables(read_polls(spark, base), read_zones(spark, base), read_hours(spark, base))
+def load_store_tables(spark: SparkSession, base: str, polls: str = "store_polls") -> StoreTables:
+    """The three store tables under ``base``, with the polls from table ``polls``."""
+    return StoreTables(read_polls(spark, base, polls), read_zones(spark, base), read_hours(spark, base))

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("store_polls", "store_zones", "store_hours")
+TABLES = ("store_polls", "store_polls_autumn", "store_zones", "store_hours")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
