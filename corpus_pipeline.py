@@ -41,8 +41,14 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, source and piece_ids of every document, in the same order."""
-    return sentence_pieces.encode_pieces(docs, token_counts.default_tokenizer("piece_bpe_32k.model"), keep=("source",))
+    """doc_id, source, piece_ids and place of every document; sorted by place they are in mixed order.
+
+    Spark may read files in any order. The mixture's files are numbered in its
+    order, so a document's place is its file's number and name, and its row there.
+    """
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    placed = docs.withColumn("place", F.struct(number.alias("part"), "_metadata.file_name", "_metadata.row_index"))
+    return sentence_pieces.encode_pieces(placed, token_counts.default_tokenizer("piece_bpe_32k.model"), keep=("source", "place"))
 
 
 STAGES = [
