@@ -184,3 +184,16 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in found) == list(range(6))
     assert all(r.piece_ids for r in found)
+
+
+def test_encoded_documents_know_their_place_in_the_mixture(spark, tmp_path):
+    rng = random.Random(11)
+    docs = [(n, " ".join(f"w{n}" for _ in range(rng.choice((1, 2, 3000)))), "en", rng.choice(("web", "books")), 1) for n in range(200)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix(spark, frame, "")
+    order = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 30).parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    assert [r.doc_id for r in stored.collect()] != order  # Spark reads the largest files first
+    encoded = corpus_pipeline.encode(spark, stored, "").collect()
+    assert [r.doc_id for r in sorted(encoded, key=lambda r: r.place)] == order
