@@ -3,9 +3,8 @@
 A store profile carries what the uptime computation needs per store: the
 resolved zone name (NULL for no or conflicting names) and whether the store
 has any valid hours row. Polls take their profile through one many-to-one
-join on ``store_id``; the profile is broadcast only when a bounded count
-proves it small, and otherwise both sides are shuffled, with a hot store
-split by adaptive execution's skew-join handling.
+join on ``store_id``. Spark broadcasts the profile where its measured size is
+small. Otherwise both sides are shuffled, and a hot store is split over many tasks.
 """
 from __future__ import annotations
 
@@ -57,7 +56,8 @@ def localize(polls: DataFrame, profile: DataFrame, options: ReportOptions = DOCU
     Keeps every input column; ``timezone_str`` becomes the effective zone and
     ``has_hours`` the store's schedule flag.
     """
-    joined = polls.join(profile, "store_id", "left")
+    # Spark splits a busy key only if both sides come straight from a shuffle, not from an aggregate.
+    joined = polls.join(profile.hint("rebalance"), "store_id", "left")
     zone = F.coalesce(F.col("timezone_str"), F.lit(options.default_zone))
     local_ts = local_time(F.col("timestamp_utc"), zone, options)
     return (

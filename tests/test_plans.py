@@ -67,3 +67,31 @@ def test_feed_summaries_scan_the_polls_once(spark, data_dir):
 
     plan = plan_text(poll_quality_summary(read_polls(spark, f"{data_dir}/sf0.001")))
     assert plan.count("store_polls.parquet") == 1
+
+
+def test_a_busy_store_is_split_where_its_zone_is_not_broadcast(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from shiftwatch.operators.localize import localize, store_profile
+    from shiftwatch.sources.tables import HOURS_SCHEMA
+
+    busy = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 500).cast("long").alias("store_id")
+    at = F.lit("2024-03-04 10:00:00").cast("timestamp_ntz").alias("timestamp_utc")
+    spark.range(400_000).select(busy, at, F.rand(1).alias("noise")).repartition(8).write.parquet(f"{tmp_path}/polls")
+    zones = spark.range(500).select(F.col("id").alias("store_id"), F.lit("UTC").alias("timezone_str"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        local = localize(spark.read.parquet(f"{tmp_path}/polls"), store_profile(zones, spark.createDataFrame([], HOURS_SCHEMA)))
+        tasks = local.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("local_ts"), F.max("noise")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert max(r.rows for r in tasks) < 100_000  # the busy store has 200,000
