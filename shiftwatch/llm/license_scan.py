@@ -1,19 +1,24 @@
 """License notices in documents: phrases, and text blocks that contain a notice template.
 
-Templates are matched by an exact set-similarity join. A block is a line, or two
-neighbouring lines of a paragraph, as notices may be wrapped. It matches a
-template if it holds at least `threshold` of the template's distinct words.
-Words are ordered from the corpus-wide rarest to the most frequent. Then a match
-must share a word within the first few of both sides (prefix filter), the block
-needs enough template words (length filter), and enough must be left after the
-first shared one (position filter). What passes is compared in full.
+Templates are matched by an exact set-similarity join. The blocks for a template
+are all stretches of words within a paragraph, however its lines are wrapped,
+that are no longer than the template's length divided by `threshold`. A block
+matches if it holds at least `threshold` of the template's distinct words.
+Words are ordered from the corpus-wide rarest to the most frequent. Then every
+match holds one of the template's few rarest words (prefix filter). Around each
+of these, enough template words must stand within reach (length filter), without
+counting those that are rarer still (position filter). What passes is compared
+stretch by stretch.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +37,9 @@ TEMPLATES = {
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu general public license as published by the free software foundation either version 3": "gpl-3.0",
+    "under the terms of the gnu general public license as published by the free software foundation either version 2": "gpl-2.0",
+    "under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
     "released under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
     "redistributions of source code must retain the above copyright notice this list of conditions": "bsd",
@@ -51,65 +59,113 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+class Stretch(NamedTuple):
+    """Words from `start` to before `end` that hold a template, ordered by how close they come to it."""
+
+    share: float
+    verbatim: bool
+    template_words: int
+    start: int
+    end: int
+    template: int
+
+    @property
+    def closeness(self) -> tuple[float, bool, int]:
+        """Share of the template's words; then, whether they stand as in the template; then, the template's length."""
+        return self[:3]
+
+
 class TemplateIndex:
-    """Templates by the rarest of their words, for probing blocks."""
+    """Templates by the rarest of their words, for probing texts."""
 
     def __init__(self, templates: Mapping[str, str], frequency: Mapping[bytes, int], threshold: float):
-        self.templates = [(frozenset(words_of(t.encode())), label) for t, label in templates.items()]
-        order = sorted({w for words, _ in self.templates for w in words}, key=lambda w: (frequency.get(w, 0), w))
-        self.rank = {w: i for i, w in enumerate(order)}
-        self.needed = [max(1, math.ceil(threshold * len(words) - 1e-9)) for words, _ in self.templates]
+        self.labels = list(templates.values())
+        self.templates = [words_of(t.encode()) for t in templates]
+        self.reach = [max(len(words), int(len(words) / threshold + 1e-9)) for words in self.templates]
+        self.needed = [max(1, math.ceil(threshold * len(set(words)) - 1e-9)) for words in self.templates]
+        self.vocabulary = {w for words in self.templates for w in words}
+        # For each word, the templates it may find, with their words that aren't rarer.
         self.prefixes = defaultdict(list)
-        for n, ((words, _), needed) in enumerate(zip(self.templates, self.needed, strict=True)):
-            for at, word in enumerate(sorted(words, key=self.rank.get)[: len(words) - needed + 1]):
-                self.prefixes[word].append((n, len(words) - at))
-        self.wider = {label: {other for more, other in self.templates for words, name in self.templates if name == label != other and words < more} for _, label in self.templates}
-
-    def matches(self, block: bytes) -> dict[str, float]:
-        """Labels whose template the block contains, with the share of its words found."""
-        words = sorted(self.rank.keys() & set(words_of(block)), key=self.rank.get)
-        found: dict[str, float] = {}
-        seen = set()
-        for at, word in enumerate(words):
-            left = len(words) - at
-            for n, template_left in self.prefixes.get(word, ()):
-                if n in seen:
-                    continue
-                seen.add(n)  # this is the first word they share
-                if min(left, template_left) >= self.needed[n]:
-                    template, label = self.templates[n]
-                    shared = len(template.intersection(words))
-                    if shared >= self.needed[n]:
-                        found[label] = max(found.get(label, 0.0), shared / len(template))
+        for n, (words, needed) in enumerate(zip(self.templates, self.needed, strict=True)):
+            ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
+            for at in range(len(ordered) - needed + 1):
+                self.prefixes[ordered[at]].append((n, frozenset(ordered[at:])))
+
+    def matches(self, words: list[bytes]) -> set[Stretch]:
+        """The closest stretch around each place of a template's rarest words."""
+        places = [(at, w) for at, w in enumerate(words) if w in self.vocabulary]
+        found = set()
+        for at, word in places:
+            for n, left in self.prefixes.get(word, ()):
+                reach, needed = self.reach[n], self.needed[n]
+                first = bisect_left(places, at - reach + 1, key=itemgetter(0))
+                near = [place for place in places[first : first + 2 * reach - 1] if place[0] < at + reach]
+                if len(left.intersection(w for _, w in near)) >= needed:
+                    template = self.templates[n]
+                    own = [place for place in near if place[1] in template]
+                    closest = max(self._stretches(own, at, reach), key=lambda s: (s[0], s[1] - s[2], words[s[1] : s[2]] == template, -s[1]))
+                    shared, start, end = closest
+                    if shared >= needed:
+                        found.add(Stretch(shared / len(set(template)), words[start:end] == template, len(template), start, end, n))
         return found
 
-    def closest(self, found: Mapping[str, float]) -> set[str]:
-        """The labels with the largest share; of a template and a longer one that contains it, only the longer one's."""
-        best = {label for label, share in found.items() if share == max(found.values())}
-        return {label for label in best if best.isdisjoint(self.wider[label])}
+    @staticmethod
+    def _stretches(own: list[tuple[int, bytes]], place: int, reach: int) -> Iterator[tuple[int, int, int]]:
+        """Number of different words, start and end of the fullest stretch from each start that holds `place`."""
+        for i, (start, _) in enumerate(own):
+            if start > place:
+                break
+            seen, end = set(), place + 1
+            for at, word in own[i:]:
+                if at >= start + reach:
+                    break
+                if word not in seen:
+                    seen.add(word)
+                    end = max(end, at + 1)
+            yield len(seen), start, end
+
+    def notices(self, words: list[bytes]) -> tuple[list[Stretch], set[str]]:
+        """The stretches that hold a template, and the labels of those that no closer one overlaps.
+
+        Of overlapping stretches with the same template only the closest is given.
+        """
+        met, labels = [], set()
+        taken: dict[int, tuple] = {}
+        own = set()
+        for stretch in sorted(self.matches(words), key=lambda s: (*(-x for x in s.closeness), s.end - s.start, s.start, s.template)):
+            span = range(stretch.start, stretch.end)
+            if any((stretch.template, at) in own for at in span):
+                continue
+            own.update((stretch.template, at) for at in span)
+            met.append(stretch)
+            if all(taken.get(at, stretch.closeness) == stretch.closeness for at in span):
+                taken.update(dict.fromkeys(span, stretch.closeness))
+                labels.add(self.labels[stretch.template])
+        return met, labels
+
+
+def paragraphs(text: bytes) -> Iterator[tuple[list[bytes], list[tuple[int, int]]]]:
+    """Words of each stretch of lines without a blank one, and where each line starts: its first word and its number."""
+    words, lines = [], []
+    for n, line in enumerate(text.split(b"\n")):
+        if line.strip():
+            lines.append((len(words), n))
+            words += words_of(line)
+        elif words:
+            yield words, lines
+            words, lines = [], []
+    if words:
+        yield words, lines
 
 
 def notices(text: bytes, index: TemplateIndex) -> tuple[list[tuple[int, str, float]], set[str]]:
-    """Line number, label and share of each template met, and the labels closest to their block.
-
-    Two lines count as one block for what neither holds alone: a further label,
-    or one that is closer than all labels of both. Its number is the first line's.
-    """
+    """Line number, label and share of each template met, and the labels that no closer one overlaps."""
     met, labels = [], set()
-    before, before_found = b"", {}
-    for n, line in enumerate(text.split(b"\n")):
-        found = index.matches(line)
-        met += [(n, label, share) for label, share in sorted(found.items())]
-        labels |= index.closest(found)
-        if before.strip() and line.strip():
-            alone = max((*before_found.values(), *found.values()), default=0.0)
-            both = index.matches(before + b" " + line)
-            new = {label for label in index.closest(both) if both[label] > alone or label not in before_found.keys() | found.keys()}
-            # A notice that is complete in its line isn't a longer one that goes on in the other.
-            new -= {longer for one in (before_found, found) for label, share in one.items() if share == 1 for longer in index.wider[label]}
-            met += [(n - 1, label, both[label]) for label in sorted(new)]
-            labels |= new
-        before, before_found = line, found
+    for words, lines in paragraphs(text):
+        if not index.prefixes.keys().isdisjoint(words):
+            found, closest = index.notices(words)
+            labels |= closest
+            met += [(lines[bisect_right(lines, s.start, key=itemgetter(0)) - 1][1], index.labels[s.template], s.share) for s in found]
     return sorted(met), labels
 
 
@@ -140,10 +196,10 @@ def scan_licenses(
 
     Columns: key, n_words, n_base (places of phrases), first_word and last_word
     (smallest and largest start of a phrase in words from 0, else null),
-    base_labels (of phrases), labels (also of the closest templates of each block;
+    base_labels (of phrases), labels (also of templates, the closest where blocks overlap;
     both distinct, sorted, comma-joined, empty without any), score (1 with a phrase, else the largest
     share of a template's words in one block, 0 below the threshold) and
-    declarations (every template met: line number from 0, label, share). A null text is empty.
+    declarations (every template met: number of the line it starts in from 0, label, share). A null text is empty.
     Repeated rows each keep their row.
     """
     frequency = template_word_frequency(docs, templates, text)

@@ -62,18 +62,44 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert [r.decoded for r in sentence_pieces.decode_pieces(some, path).collect()] == [None, "", None]
 
 
-def test_license_templates_equal_comparing_every_line(spark):
-    words = sorted({w for t in license_scan.TEMPLATES for w in t.split()} | {"other", "words"})
+def test_license_templates_equal_comparing_every_stretch():
+    templates = {t: label for n, (t, label) in enumerate(license_scan.TEMPLATES.items()) if n % 3 == 0} | {"all rights reserved": "all-rights-reserved"}
+    words = sorted({w for t in templates for w in t.split()} | {"other", "words"})
     rng = random.Random(3)
-    lines = [" ".join(rng.sample(words, rng.randrange(1, len(words)))) for _ in range(200)] + list(license_scan.TEMPLATES)
-    index = license_scan.TemplateIndex(license_scan.TEMPLATES, {w.encode(): rng.randrange(9) for w in words}, 0.8)
-    for line in lines:
-        expected: dict[str, float] = {}
-        for template, label in license_scan.TEMPLATES.items():
-            share = len(set(template.split()) & set(line.split())) / len(set(template.split()))
+    for _ in range(150):
+        text = rng.choices(words, k=rng.randrange(30))
+        for template in rng.sample(list(templates), 2):  # a template with some words changed or more between them
+            text += [w for word in template.split() for w in rng.choices(([word], [rng.choice(words)], [word, "other"]), (12, 1, 1))[0]]
+        index = license_scan.TemplateIndex(templates, {w.encode(): rng.randrange(9) for w in words}, 0.8)
+        found: dict[int, float] = {}
+        for stretch in index.matches([w.encode() for w in text]):
+            assert len(set(text[stretch.start : stretch.end]) & set(list(templates)[stretch.template].split())) == round(stretch.share * len(set(list(templates)[stretch.template].split())))
+            found[stretch.template] = max(stretch.share, found.get(stretch.template, 0))
+        expected = {}
+        for n, template in enumerate(templates):
+            distinct, length = set(template.split()), int(len(template.split()) / 0.8)
+            share = max(len(distinct & set(text[at : at + length])) / len(distinct) for at in range(len(text)))
             if share >= 0.8:
-                expected[label] = max(share, expected.get(label, 0))
-        assert index.matches(line.encode()) == expected
+                expected[n] = share
+        assert found == expected
+
+
+def test_scattered_words_are_no_notice_and_wrapped_ones_are(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    labels = {
+        "All trains were late, so the rights of passengers with seats that they had reserved were read out.": "",
+        "The album was released in spring under a small label by an MIT graduate who had lost the license to drive.": "",
+        notice: "mit-text",
+        "# " + notice.replace(" ", "\n# "): "mit-text",
+        "Redistributions of source\ncode must retain the above\ncopyright notice, this list\nof conditions": "bsd",
+        f"{'Many words before. ' * 99}{notice} {'and after it. ' * 99}": "mit-text",
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+        "Released under the MIT License. " * 3 + "All rights reserved.": "all-rights-reserved,mit,mit-notice",
+    }
+    found = license_scan.scan_licenses(rows(spark, list(labels))).collect()
+    assert [r.labels for r in found] == list(labels.values())
+    assert [(d.line, d.label, d.share) for d in found[4].declarations] == [(0, "bsd", 1.0)]
+    assert [d.label for d in found[7].declarations] == ["all-rights-reserved", *["mit-notice"] * 3]
 
 
 def test_license_scan(spark):
