@@ -27,19 +27,18 @@ def letters_only(text: str) -> str:
     return f" {' '.join(words)} " if any(c.isalpha() for w in words for c in w) else ""
 
 
-def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 65_536, passage_chars: int = 2_000, max_languages: int = 64, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
+def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 65_536, passage_chars: int = 2_000, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """One raw-text dictionary per language, the most frequent language first.
 
-    The sample is bounded: for each of the `max_languages` most frequent
-    languages, the opening passages with the smallest hashes of their letters,
-    as many as fill `dictionary_bytes`. Passages with equal letters count once,
-    however often they occur. Rows without text or language teach nothing;
-    without others there are no languages.
+    The sample is bounded for each language: the opening passages with the
+    smallest hashes of their letters, as many as fill `dictionary_bytes`.
+    Passages with equal letters count once, however often they occur. Rows
+    without text or language teach nothing; without others there are no languages.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    names = [r[0] for r in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()]
+    names = [r[0] for r in rows.groupBy(lang).count().orderBy(F.desc("count"), lang).collect()]
     wanted = 4 * dictionary_bytes // passage_chars + 16
-    opening = rows.where(F.col(lang).isin(names)).select(lang, F.substring(text, 1, passage_chars).alias("passage"))
+    opening = rows.select(lang, F.substring(text, 1, passage_chars).alias("passage"))
     hashed = opening.withColumn("place", F.xxhash64(F.lower(F.regexp_replace("passage", r"\P{L}+", " "))))
     # Only hashes are shuffled to choose; the passages follow for the chosen ones.
     first = Window.partitionBy(lang).orderBy("place")

@@ -152,6 +152,15 @@ def test_languages_of_held_out_documents(spark):
     assert language_id.identify_language(rows(spark, ["text"]), {}).first().closest is None
 
 
+def test_each_of_many_languages_is_predicted(spark):
+    rng = random.Random(17)
+    words = {f"l{n}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)] for n in range(150)}
+    texts = [(" ".join(rng.choices(words[name], k=60)), name) for name in words for _ in range(4)]
+    learnt = language_id.learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))
+    held_out = spark.createDataFrame([(name, " ".join(rng.choices(words[name], k=60))) for name in words], "doc_id string, text string")
+    assert all(r.closest == r.doc_id for r in language_id.identify_language(held_out, learnt).collect())
+
+
 def test_a_text_repeated_often_leaves_room_for_others(spark):
     rng = random.Random(11)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(100)]
