@@ -7,7 +7,7 @@ segments. None applies a range filter or a cap.
 """
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from shiftwatch.operators.schedule import weekly_intervals
 from shiftwatch.operators.segments import SEGMENT_COLUMNS, hourly_totals, observed_shift_totals, status_segments
 from shiftwatch.operators.sequence import ordered_neighbours
 from shiftwatch.operators.zones import store_zone_names
+from shiftwatch.plans.report import localized_valid_polls, restrict_to_local_range
 from shiftwatch.sources.tables import StoreTables
 
 MATCHED_COLUMNS = ["poll_id", "store_id", "status", "local_date", "local_time_us", "shift_start_us", "shift_end_us"]
@@ -173,12 +174,10 @@ def scheduled_shifts(
 
 
 def observed_shift_keys(tables: StoreTables, first: date, last: date, options: ReportOptions = DOCUMENTED) -> DataFrame:
-    return (
-        matched_polls(tables, options)
-        .where(F.col("local_date").between(F.lit(first), F.lit(last)))
-        .select(*SHIFT_KEY)
-        .distinct()
-    )
+    """The shifts on local dates from ``first`` to ``last`` that hold a poll; polls of other dates aren't read."""
+    start, end = (datetime.combine(day, time()) for day in (first, last + timedelta(days=1)))
+    polls = restrict_to_local_range(localized_valid_polls(tables, options), start, end)
+    return match_shifts(polls, tables.hours, options).select(*SHIFT_KEY).distinct()
 
 
 def unobserved_shifts(

@@ -1,7 +1,8 @@
 """Physical plans keep the work inside Spark and prune the scan."""
-from datetime import datetime
+from datetime import date, datetime
 
 from shiftwatch.config import DOCUMENTED
+from shiftwatch.plans.history import observed_shift_keys
 from shiftwatch.plans.report import range_uptime, uptime_report_for
 from shiftwatch.sources.tables import load_store_tables
 
@@ -18,6 +19,14 @@ def test_range_filter_reaches_the_scan(spark, data_dir):
     assert scan and "GreaterThanOrEqual(timestamp_utc" in scan[0] and "LessThan(timestamp_utc" in scan[0]
 
 
+def test_observed_shifts_read_only_their_dates(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    tables = load_store_tables(spark, f"{data_dir}/sf0.001")
+    plan = plan_text(observed_shift_keys(tables, date(2024, 3, 4), date(2024, 3, 5)))
+    filters = [line for line in plan.splitlines() if "PushedFilters" in line and "timestamp_utc" in line]
+    assert filters and all("GreaterThanOrEqual(timestamp_utc,2024-03-02" in line and "LessThan(timestamp_utc,2024-03-08" in line for line in filters)
+
+
 def test_no_python_in_the_report(spark, data_dir):
     t = load_store_tables(spark, f"{data_dir}/sf0.001")
     plan = plan_text(uptime_report_for(t, datetime(2024, 3, 10, 12), DOCUMENTED, "r"))
