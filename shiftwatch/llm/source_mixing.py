@@ -84,18 +84,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     to the power of `exponent`, which lifts small sources. source_group is the
     source; null is one, too, and with `weights` it also takes the sources that
     have none, at the smallest weight given. Within a source, the order is by
-    hash. No row is dropped or repeated.
+    hash. No row is dropped or repeated. Input columns named like one of the
+    place's columns are left out.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [c for c in docs.columns if c not in ("source_group", "offset_", "block", "slot")]
     chars = F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1))
-    group, weight = F.col(source), F.pow(F.sum("chars"), F.lit(exponent))
+    # Rows travel as one column, so that their names can't clash with those used here.
+    docs = docs.select(F.struct("*").alias("row_"), F.col(source).alias("source_"), chars.alias("chars_"), F.xxhash64(key, size).alias("place_"))
+    group, weight = F.col("source_"), F.pow(F.sum("chars"), F.lit(exponent))
     if weights is not None:
         known = F.broadcast(docs.sparkSession.createDataFrame([(name, float(w)) for name, w in weights.items()], "name_ string, weight_ double"))
-        docs = docs.join(known, F.col(source) == F.col("name_"), "left")
+        docs = docs.join(known, F.col("source_") == F.col("name_"), "left")
         group, weight = F.col("name_"), F.coalesce(F.first("weight_"), F.lit(float(min(weights.values(), default=1))))
     # A struct is never null, so that rows without a source find each other.
     place = F.struct(group.alias("source_group")).alias("group_")
-    placed = docs.select(*kept, *(["weight_"] if weights is not None else []), place, chars.alias("chars_"), F.xxhash64(key, size).alias("place_"))
+    placed = docs.select("row_", *(["weight_"] if weights is not None else []), place, "chars_", "place_")
     placed = placed.withColumn("slice_", F.pmod(F.col("place_"), F.lit(SLICES)).cast("int"))
     given = [F.first("weight_").alias("weight_")] if weights is not None else []
     sums = cut_lineage(placed.groupBy("group_", "slice_").agg(F.sum("chars_").alias("chars"), *given))
@@ -109,8 +112,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     runs = before.select("group_", "slice_", "before_", F.explode(F.sequence(first, last)).alias("block")).join(slots, ["group_", "block"])
     runs = runs.groupBy("group_", "slice_").agg(F.first("before_").alias("before_"), F.sort_array(F.collect_list("slot")).alias("slots_"))
 
-    within = Window.partitionBy("group_", "slice_").orderBy("place_", key, "chars_").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("group_", "slice_").orderBy("place_", F.col("row_")[key], "chars_").rowsBetween(Window.unboundedPreceding, -1)
     rows = placed.withColumn("within_", F.coalesce(F.sum("chars_").over(within), F.lit(0))).join(runs, ["group_", "slice_"])
     rows = rows.withColumn("offset_", F.col("before_") + F.col("within_")).withColumn("block", F.floor(F.col("offset_") / block_chars))
     slot = F.get("slots_", (F.col("block") - F.floor(F.col("before_") / block_chars)).cast("int"))
-    return rows.select(*kept, "group_.source_group", "offset_", "block", slot.alias("slot"))
+    return rows.select(*(F.col("row_")[c].alias(c) for c in kept), "group_.source_group", "offset_", "block", slot.alias("slot"))

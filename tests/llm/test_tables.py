@@ -109,6 +109,15 @@ def test_shares_that_no_period_fits_hold_for_long():
         assert abs(used - slot / 3) < 1
 
 
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(n, "ab"[n % 2], 5, n, n, n, "x") for n in range(20)], "doc_id long, source string, size long, block long, chars_ long, `weight_.1` long, name_ string")
+    for weights in (None, {"a": 1, "b": 2}):
+        mixed = source_mixing.mix_sources(docs, weights, block_chars=10)
+        assert mixed.columns == ["doc_id", "source", "size", "chars_", "weight_.1", "name_", "source_group", "offset_", "block", "slot"]
+        assert sorted((r.doc_id, r.chars_, r["weight_.1"], r.name_) for r in mixed.collect()) == [(n, n, n, "x") for n in range(20)]
+        assert all(r.block == r.offset_ // 10 for r in mixed.collect())
+
+
 def test_each_of_many_sources_has_its_own_weight(spark):
     weights = {f"site{n}.example": 1 + n % 3 for n in range(600)}
     docs = [(n, source, 10) for source, weight in weights.items() for n in range(4 * weight)]
