@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.config import DAY_US, HOUR_US, ReportOptions
-from shiftwatch.operators.schedule import interval_buckets, weekly_intervals
+from shiftwatch.config import DAY_US, ReportOptions
+from shiftwatch.operators.schedule import weekly_intervals
 
 SHIFT_KEY = ["store_id", "local_date", "shift_start_us", "shift_end_us"]
 
@@ -21,42 +21,35 @@ def match_shifts(
     localized: DataFrame,
     hours: DataFrame,
     options: ReportOptions,
-    bucket_us: int = HOUR_US,
     distinct_intervals: bool = True,
 ) -> DataFrame:
     """Add ``shift_start_us``/``shift_end_us``: one row per (poll, containing interval).
 
     ``localized`` needs store_id, weekday, local_time_us and has_hours. The
-    join is an equi-join on (store_id, day, time bucket) followed by the exact
-    containment test, so a poll only meets intervals that cover its bucket.
-    Polls outside every interval give no row. With ``distinct_intervals``
+    join is an equi-join on (store_id, day) that tests containment itself, so
+    other intervals of the day give no rows. The schedule goes in as it is,
+    one row per interval: Spark judges by the size of the hours table whether
+    to broadcast it, and wouldn't see that it had been multiplied. Polls
+    outside every interval give no row. With ``distinct_intervals``
     off, a repeated hours row repeats the match; the shift totals drop such
     repeats together with re-delivered polls.
     """
-    iv = interval_buckets(weekly_intervals(hours, options.split_overnight, distinct_intervals), bucket_us).select(
+    iv = weekly_intervals(hours, options.split_overnight, distinct_intervals).select(
         F.col("store_id").alias("_sid"),
         F.col("day").alias("_day"),
-        F.col("bucket").alias("_bucket"),
         F.col("shift_start_us").alias("_s"),
         F.col("shift_end_us").alias("_e"),
     )
-    t = F.col("local_time_us")
-    p = localized.withColumn("_bucket", F.floor(t / bucket_us))
-    iv = iv.withColumnRenamed("_bucket", "_ivb")
-    joined = p.join(
-        iv,
-        (F.col("store_id") == F.col("_sid")) & (F.col("weekday") == F.col("_day")) & (F.col("_bucket") == F.col("_ivb")),
-        "left",
-    ).drop("_sid", "_ivb", "_bucket")
-    lo, hi = F.least("_s", "_e"), F.greatest("_s", "_e")
-    inside = F.col("_s").isNotNull() & (((t >= lo) & (t < hi)) | (t == lo))
+    t, lo, hi = F.col("local_time_us"), F.least("_s", "_e"), F.greatest("_s", "_e")
+    inside = ((t >= lo) & (t < hi)) | (t == lo)
+    joined = localized.join(iv, (F.col("store_id") == F.col("_sid")) & (F.col("weekday") == F.col("_day")) & inside, "left")
     if options.unscheduled_open:
         open_all_day = ~F.col("has_hours")
     else:
         open_all_day = F.lit(False)
     return (
-        joined.where(open_all_day | inside)
+        joined.where(open_all_day | F.col("_s").isNotNull())
         .withColumn("shift_start_us", F.when(open_all_day, F.lit(0).cast("long")).otherwise(F.col("_s")))
         .withColumn("shift_end_us", F.when(open_all_day, F.lit(DAY_US)).otherwise(F.col("_e")))
-        .drop("_s", "_e", "_day")
+        .drop("_sid", "_day", "_s", "_e")
     )
