@@ -91,10 +91,10 @@ def weekly_intervals(hours: DataFrame, split_overnight: bool = True, distinct: b
 def interval_buckets(intervals: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """List each interval under every time-of-day bucket it touches.
 
-    This turns the point-in-interval join into an equi-join on
-    (store_id, day, bucket): a poll meets only the intervals that cover its
-    bucket, never every interval of its store and day. Matching bounds are
-    ``least``/``greatest`` of the two ends, so reversed intervals work too.
+    This turns a join of intervals that overlap into an equi-join on
+    (store_id, day, bucket). The list is several times as long as
+    ``intervals``, which Spark doesn't see when it judges by size whether to
+    broadcast it: join it with a hint that rules this out.
     """
     lo = F.least("shift_start_us", "shift_end_us")
     hi = F.greatest("shift_start_us", "shift_end_us")
@@ -143,25 +143,25 @@ def store_schedule_summary(hours: DataFrame) -> DataFrame:
 def overlapping_shift_pairs(hours: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Unordered pairs of intervals of one store and day that share a positive length.
 
-    A bucketed range self-join: intervals meet only inside the time buckets
-    they both touch, and each pair is emitted once, in the bucket where their
-    shared part begins.
+    A bucketed range self-join: the shared part of a pair begins where its
+    later interval starts, so that one is listed only under the time bucket of
+    its start, and the earlier one under all buckets it touches. Each pair
+    meets once.
     """
     iv = weekly_intervals(hours, split_overnight=True).where(F.col("shift_end_us") > F.col("shift_start_us"))
-    b = interval_buckets(iv, bucket_us)
-    a = b.select(
+    a = interval_buckets(iv, bucket_us).select(
         "store_id", "day", "bucket", F.col("shift_start_us").alias("a_start_us"), F.col("shift_end_us").alias("a_end_us")
     )
-    c = b.select(
-        "store_id", "day", "bucket", F.col("shift_start_us").alias("b_start_us"), F.col("shift_end_us").alias("b_end_us")
+    b = iv.select(
+        "store_id", "day", F.floor(F.col("shift_start_us") / bucket_us).alias("bucket"),
+        F.col("shift_start_us").alias("b_start_us"), F.col("shift_end_us").alias("b_end_us"),
     )
-    shared_start = F.greatest("a_start_us", "b_start_us")
-    overlap = F.least("a_end_us", "b_end_us") - shared_start
+    overlap = F.least("a_end_us", "b_end_us") - F.col("b_start_us")
     first_is_a = (F.col("a_start_us") < F.col("b_start_us")) | (
         (F.col("a_start_us") == F.col("b_start_us")) & (F.col("a_end_us") < F.col("b_end_us"))
     )
     return (
-        a.join(c, ["store_id", "day", "bucket"])
-        .where(first_is_a & (overlap > 0) & (F.floor(shared_start / bucket_us) == F.col("bucket")))
+        a.hint("merge").join(b, ["store_id", "day", "bucket"])
+        .where(first_is_a & (overlap > 0))
         .select("store_id", "day", "a_start_us", "a_end_us", "b_start_us", "b_end_us", overlap.alias("overlap_us"))
     )

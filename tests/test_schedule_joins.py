@@ -1,6 +1,7 @@
 """Joins with opening hours broadcast no schedule that has been multiplied."""
 from shiftwatch.config import DOCUMENTED
 from shiftwatch.operators.matching import match_shifts
+from shiftwatch.operators.schedule import overlapping_shift_pairs
 from shiftwatch.sources.tables import HOURS_SCHEMA
 
 OPEN = [(store, day, "08:00:00", "20:00:00") for store in range(40) for day in range(7)]
@@ -16,3 +17,14 @@ def test_polls_meet_the_schedule_as_it_is(spark):
     matched = match_shifts(polls, hours, DOCUMENTED)
     assert len(matched.collect()) == sum(8 <= n % 24 < 20 for n in range(400))
     assert "explode(sequence" not in plan_text(matched)  # a broadcast schedule would be as many times as large
+
+
+def test_overlapping_intervals_are_found_without_a_broadcast(spark):
+    hours = spark.createDataFrame([*OPEN, (3, 2, "09:30:00", "21:00:00"), (3, 2, "08:00:00", "09:30:00")], HOURS_SCHEMA)
+    pairs = overlapping_shift_pairs(hours)
+    hour = 3_600_000_000
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        (3, 2, 8 * hour, 19 * hour // 2, 8 * hour, 20 * hour, 3 * hour // 2),
+        (3, 2, 8 * hour, 20 * hour, 19 * hour // 2, 21 * hour, 21 * hour // 2),
+    ]
+    assert "BroadcastExchange" not in plan_text(pairs)
