@@ -27,10 +27,10 @@ def match_shifts(
 
     ``localized`` needs store_id, weekday, local_time_us and has_hours. The
     join is an equi-join on (store_id, day) that tests containment itself, so
-    other intervals of the day give no rows. The schedule goes in as it is,
-    one row per interval: Spark judges by the size of the hours table whether
-    to broadcast it, and wouldn't see that it had been multiplied. Polls
-    outside every interval give no row. With ``distinct_intervals``
+    other intervals of the day give no rows. Both sides are shuffled: Spark
+    would judge by the compressed size of the hours table whether to broadcast
+    the schedule, which takes over twenty times as much of the driver's
+    memory. Polls outside every interval give no row. With ``distinct_intervals``
     off, a repeated hours row repeats the match; the shift totals drop such
     repeats together with re-delivered polls.
     """
@@ -42,7 +42,7 @@ def match_shifts(
     )
     t, lo, hi = F.col("local_time_us"), F.least("_s", "_e"), F.greatest("_s", "_e")
     inside = ((t >= lo) & (t < hi)) | (t == lo)
-    joined = localized.join(iv, (F.col("store_id") == F.col("_sid")) & (F.col("weekday") == F.col("_day")) & inside, "left")
+    joined = localized.join(iv.hint("merge"), (F.col("store_id") == F.col("_sid")) & (F.col("weekday") == F.col("_day")) & inside, "left")
     if options.unscheduled_open:
         open_all_day = ~F.col("has_hours")
     else:

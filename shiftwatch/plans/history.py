@@ -166,7 +166,8 @@ def scheduled_shifts(
         "local_date", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
     ).withColumn("day", F.weekday("local_date"))
     iv = weekly_intervals(tables.hours, options.split_overnight)
-    listed = days.where("has_hours").join(iv, ["store_id", "day"])
+    # Never broadcast: the schedule is many times as large in memory as in its files.
+    listed = days.where("has_hours").join(iv.hint("merge"), ["store_id", "day"])
     default = days.where(~F.col("has_hours") & F.lit(options.unscheduled_open)).select(
         "store_id", "local_date", F.lit(0).cast("long").alias("shift_start_us"), F.lit(DAY_US).alias("shift_end_us")
     )
