@@ -1,6 +1,8 @@
 """Streaming jobs on small made-up polls."""
+import random
 from datetime import datetime, timedelta
 
+from shiftwatch.plans.feed import status_changes
 from shiftwatch.sources.tables import HOURS_SCHEMA, POLLS_SCHEMA, ZONES_SCHEMA
 from shiftwatch.streaming import jobs
 
@@ -35,3 +37,25 @@ def test_a_batch_replaces_only_the_dates_it_touches(spark, tmp_path):
     for table in ("a/alerts", "d/daily"):
         written = spark.read.json(f"{tmp_path}/{table}/finished").groupBy("part").count().collect()
         assert {r.part: r["count"] for r in written} == {"2024-03-04": 1, "2024-03-05": 2}
+
+
+def test_status_alerts_read_no_polls_of_earlier_dates(spark, tmp_path, monkeypatch):
+    rng, start = random.Random(3), datetime(2024, 3, 4)
+    times = [(n, rng.randrange(5), start + timedelta(minutes=rng.randrange(9 * 1440)), rng.choice(["active", "inactive"])) for n in range(90)]
+    polls = sorted((poll, store, at, status, at + timedelta(minutes=rng.randrange(-3000, 60))) for poll, store, at, status in times)
+    polls.sort(key=lambda p: p[4])
+    scans = []
+
+    def changes_of(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.append([line for line in plan.splitlines() if "FileScan" in line and "poll_id#" in line and "attempt#" not in line])
+        return status_changes(rows)
+
+    monkeypatch.setattr(jobs, "status_changes", changes_of)
+    for n in range(3):
+        spark.createDataFrame(polls[30 * n : 30 * n + 35], POLLS_SCHEMA).write.parquet(f"{tmp_path}/in/{n}")
+        stream = spark.readStream.schema(POLLS_SCHEMA).parquet(f"{tmp_path}/in/*")
+        jobs.start_status_alerts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = jobs.read_status_alerts(spark, f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, status_changes(spark.createDataFrame(polls, POLLS_SCHEMA)).collect()))
+    assert len(scans) == 3 and all(lines and all("GreaterThanOrEqual(timestamp_utc" in line for line in lines) for lines in scans)
