@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftwatch.config import HOUR_US
 from shiftwatch.functions.timeofday import diff_us
 from shiftwatch.operators.polls import is_valid_poll
-from shiftwatch.operators.sequence import ordered_neighbours, utc_slice
+from shiftwatch.operators.sequence import utc_slice
 from shiftwatch.sources import history_parts
 from shiftwatch.sources.tables import POLL_COLUMNS, POLLS_SCHEMA
 from shiftwatch.streaming import snapshots
@@ -34,16 +34,19 @@ CLOCK_SCHEMA = "clock timestamp_ntz"
 def silences(polls: DataFrame, clock: datetime, limit: timedelta) -> DataFrame:
     """One row per poll after which its store was silent for longer than ``limit``, until its next poll or ``clock``.
 
-    ``polls`` has store_id, poll_id and timestamp_utc, each poll once.
+    ``polls`` has store_id, poll_id and timestamp_utc. Time is cut into periods
+    as long as ``limit``. Polls of one period are less than that apart, so only
+    its last poll can begin a silence and only its first can end one: the polls
+    are reduced to these two before they are shuffled.
     """
-    seq = ordered_neighbours(
-        polls.select("store_id", "poll_id", "timestamp_utc"), keys=["store_id"], order=["timestamp_utc", "poll_id"],
-        slice_col=utc_slice(), payload=["timestamp_utc"], prev=False,
-    )
-    silent = diff_us(F.coalesce("next_timestamp_utc", F.lit(clock).cast("timestamp_ntz")), F.col("timestamp_utc"))
-    return seq.where(silent > limit // timedelta(microseconds=1)).select(
-        "store_id", F.col("poll_id").alias("last_poll_id"), F.col("timestamp_utc").alias("silent_since"), F.col("next_timestamp_utc").alias("resumed_at")
+    limit_us = limit // timedelta(microseconds=1)
+    periods = polls.where(F.col("store_id").isNotNull()).groupBy("store_id", utc_slice(width_us=max(limit_us, 1)).alias("_period")).agg(
+        F.min("timestamp_utc").alias("_first"), F.max(F.struct("timestamp_utc", "poll_id")).alias("_last")
     )
+    following = F.lead("_first").over(Window.partitionBy("store_id").orderBy("_period"))
+    ends = periods.select("store_id", F.col("_last.poll_id").alias("last_poll_id"), F.col("_last.timestamp_utc").alias("silent_since"), following.alias("resumed_at"))
+    silent = diff_us(F.coalesce("resumed_at", F.lit(clock).cast("timestamp_ntz")), F.col("silent_since"))
+    return ends.where(silent > limit_us)
 
 
 def start_silence_alerts(
